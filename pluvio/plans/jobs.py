@@ -9,12 +9,13 @@ the session's shared checkpoint location and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, prepare_session, read_table, shared_dir
 from pluvio.operators import features, reports
 from pluvio.plans.layers import catalog, feed_gold, feed_hourly, feed_silver
 from pluvio.schemas import GOLD_SCHEMA, SILVER_SCHEMA
-from pluvio.sources import feed, layers
+from pluvio.sources import archives, crops, feed, layers, payloads, station_files
 
 
 # ---------------------------------------------------------------- feed and layers
@@ -168,4 +169,124 @@ def gated_gold(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_layer(spark, f"{out}/gated_gold", GOLD_SCHEMA)
 
 
-__all__ = ["catalog"]
+
+# ---------------------------------------------------------------- bronze files
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, root, "station_files")
+
+
+def bronze_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of bronze station files: usable or not, identity, missing roles."""
+    return station_files.bronze_file_audit(_files(spark, root))
+
+
+def identity_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where each identity field of each usable bronze file came from."""
+    return station_files.identity_fallback_audit(_files(spark, root), catalog(spark, root))
+
+
+def write_silver_from_files(spark: SparkSession, files: DataFrame, cat: DataFrame, out: str) -> str:
+    """Build silver from bronze files and write it with its CSV twin and the list of
+    unusable files; fails when no file is usable. Returns the silver Parquet path."""
+    unusable = station_files.unusable_files(files)
+    layers.write_parquet(unusable, f"{out}/unusable_files")
+    usable = station_files.bronze_file_audit(files).where("usable")
+    if usable.isEmpty():
+        raise RuntimeError("no usable bronze station file")
+    path = f"{out}/silver"
+    layers.write_layer(station_files.silver_from_files(files, cat), path)
+    return path
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Daily facts from bronze station files, one row per file and date."""
+    out = new_output_dir(spark, "silver_from_files")
+    path = write_silver_from_files(spark, _files(spark, root), catalog(spark, root), out)
+    return layers.read_layer(spark, path, SILVER_SCHEMA)
+
+
+def extract_station_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog station's file out of the yearly archives, landed as bronze files."""
+    prepare_session(spark)
+    out = new_output_dir(spark, "bronze_from_archives")
+    extracted = archives.extract_archives(read_table(spark, root, "station_archives"), catalog(spark, root))
+    layers.write_parquet(extracted, f"{out}/extracted")
+    landed = spark.read.parquet(f"{out}/extracted")
+    archives.land_bronze_files(archives.latest_per_file_name(landed), f"{out}/bronze").collect()
+    return landed
+
+
+def archive_member_inventory(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return archives.archive_member_inventory(read_table(spark, root, "station_archives"), catalog(spark, root))
+
+
+# ---------------------------------------------------------------- weather service
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, root, "hourly_payloads")
+
+
+def land_hourly_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rows of readable responses; failed ones are written to a side table."""
+    p = _payloads(spark, root)
+    out = new_output_dir(spark, "landed_payloads")
+    layers.write_parquet(payloads.failed_payloads(p), f"{out}/failed_payloads")
+    layers.write_parquet(payloads.land_hourly_payloads(p), f"{out}/hourly")
+    return spark.read.parquet(f"{out}/hourly")
+
+
+def payload_audit(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.payload_audit(_payloads(spark, root))
+
+
+def build_silver_from_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Daily facts from the newest weather-service response per station-hour."""
+    out = new_output_dir(spark, "silver_from_payloads")
+    layers.write_parquet(payloads.silver_from_payloads(_payloads(spark, root), catalog(spark, root)), f"{out}/silver")
+    return layers.read_layer(spark, f"{out}/silver", SILVER_SCHEMA)
+
+
+def combined_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Daily facts of the three sources, matched by column name, tagged with `source`."""
+    cat = catalog(spark, root)
+    files = station_files.silver_from_files(_files(spark, root), cat)
+    service = payloads.silver_from_payloads(_payloads(spark, root), cat)
+    return (
+        files.withColumn("source", F.lit("files"))
+        .unionByName(feed_silver(spark, root).withColumn("source", F.lit("feed")))
+        .unionByName(service.withColumn("source", F.lit("service")))
+    )
+
+
+def union_stations(spark: SparkSession, root: str) -> DataFrame:
+    return combined_silver(spark, root)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_keys(combined_silver(spark, root))
+
+
+# ---------------------------------------------------------------- crops
+def _uploads(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, root, "crop_files")
+
+
+def parse_crop_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed crop rows of the accepted uploads; rejected uploads go to a side table."""
+    uploads = _uploads(spark, root)
+    out = new_output_dir(spark, "crops")
+    layers.write_parquet(crops.rejected_uploads(uploads), f"{out}/rejected_uploads")
+    return crops.parse_crop_files(uploads)
+
+
+def crop_climate_join(spark: SparkSession, root: str) -> DataFrame:
+    climate = reports.climate_summary(feed_gold(spark, root))
+    return crops.join_crops(crops.parse_crop_files(_uploads(spark, root)), climate)
+
+
+def crop_climate_join_by_year(spark: SparkSession, root: str) -> DataFrame:
+    climate = reports.climate_summary(feed_gold(spark, root), by_year=True)
+    return crops.join_crops(crops.parse_crop_files(_uploads(spark, root)), climate, by_year=True)
