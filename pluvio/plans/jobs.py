@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, prepare_session, read_table, shared_dir
 from pluvio.operators import features, reports
+from pluvio.plans import medallion
 from pluvio.plans.layers import catalog, feed_gold, feed_hourly, feed_silver
 from pluvio.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from pluvio.sources import archives, crops, feed, layers, payloads, station_files
@@ -290,3 +291,16 @@ def crop_climate_join(spark: SparkSession, root: str) -> DataFrame:
 def crop_climate_join_by_year(spark: SparkSession, root: str) -> DataFrame:
     climate = reports.climate_summary(feed_gold(spark, root), by_year=True)
     return crops.join_crops(crops.parse_crop_files(_uploads(spark, root)), climate, by_year=True)
+
+
+# ---------------------------------------------------------------- medallion run
+def run_medallion(spark: SparkSession, root: str) -> DataFrame:
+    """Archives or bronze files through silver to gold, with each layer's row count."""
+    prepare_session(spark)
+    return medallion.run_medallion(
+        spark,
+        read_table(spark, root, "station_archives"),
+        read_table(spark, root, "station_files"),
+        catalog(spark, root),
+        new_output_dir(spark, "medallion"),
+    )
