@@ -139,3 +139,14 @@ def longest_dry_spell(gold: DataFrame) -> DataFrame:
     return gold.groupBy("station_id").agg(best.alias("b")).select(
         "station_id", (-F.col("b.neg")).alias("longest"), F.col("b.date").alias("ended_on")
     )
+
+
+# Reference statements (DuckDB) over a relation named `gold`.
+LATEST_OBSERVATION_SQL = """
+SELECT * FROM gold QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY date DESC) = 1
+"""
+
+LONGEST_DRY_SPELL_SQL = """
+SELECT station_id, MAX(dry_days) AS longest, ARG_MIN(date, (-dry_days, date)) AS ended_on
+FROM gold GROUP BY station_id
+"""

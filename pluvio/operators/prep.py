@@ -108,3 +108,38 @@ def feature_matrix(split_gold: DataFrame, prep: Preparation) -> DataFrame:
         F.array(*[prep.filled(f) for f in prep.features]).alias("features"),
         F.array(*[prep.scaled(f) for f in prep.features]).alias("scaled"),
     )
+
+
+# Reference statements (DuckDB) over a relation named `gold`.
+TIME_SPLIT_SQL = """
+SELECT station_id, date, CASE WHEN date < DATE '2026-07-01' THEN 'train' ELSE 'test' END AS split FROM gold
+"""
+
+TRAINING_MEDIANS_SQL = """
+SELECT v.feature, CAST(v.position AS INTEGER) AS position, QUANTILE_CONT(v.value, 0.5) AS median
+FROM gold, (VALUES
+        ('precip_mm', 1, precip_mm),
+        ('precip_lag_1d', 2, precip_lag_1d),
+        ('precip_lag_2d', 3, precip_lag_2d),
+        ('precip_sum_3d', 4, precip_sum_3d),
+        ('precip_sum_7d', 5, precip_sum_7d),
+        ('rain_days_7d', 6, rain_days_7d),
+        ('dry_days', 7, dry_days),
+        ('temp_min', 8, temp_min),
+        ('temp_max', 9, temp_max),
+        ('temp_avg', 10, temp_avg),
+        ('temp_avg_3d', 11, temp_avg_3d),
+        ('humidity_avg', 12, humidity_avg),
+        ('humidity_avg_3d', 13, humidity_avg_3d),
+        ('pressure_avg', 14, pressure_avg),
+        ('pressure_change_24h', 15, pressure_change_24h),
+        ('wind_speed', 16, wind_speed),
+        ('solar_radiation', 17, solar_radiation),
+        ('day_of_year_sin', 18, day_of_year_sin),
+        ('day_of_year_cos', 19, day_of_year_cos),
+        ('altitude', 20, altitude),
+        ('lat', 21, lat),
+        ('lon', 22, lon)) AS v(feature, position, value)
+WHERE gold.date < DATE '2026-07-01' AND v.value IS NOT NULL
+GROUP BY v.feature, v.position
+"""

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.cells import exact_mean, exact_sum, format_period
+from pluvio.functions.cells import exact_sum, format_period
 from pluvio.operators.ranking import exact_quantiles
 from pluvio.schemas import GOLD_COLUMNS, IDENTITY_COLUMNS
 
@@ -121,8 +121,8 @@ def climate_summary(gold: DataFrame, by_year: bool = False, wet_mm: float = 1.0)
     return src.groupBy(*keys).agg(
         exact_sum("precip_mm").alias("precip_total_mm"),
         F.count_if(F.col("precip_mm") >= F.lit(wet_mm)).cast("long").alias("rain_days"),
-        exact_mean("temp_avg").alias("temp_avg"),
-        exact_mean("solar_radiation").alias("solar_rad_avg"),
+        F.avg("temp_avg").alias("temp_avg"),
+        F.avg("solar_radiation").alias("solar_rad_avg"),
     )
 
 
@@ -224,3 +224,91 @@ def binned_scatter(gold: DataFrame, x: str = "solar_radiation", y: str = "temp_m
         )
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Reference statements (DuckDB) over a relation named `gold`, stating what the reports
+# above return.
+LIST_STATIONS_SQL = "SELECT DISTINCT station_id, codigo_ibge, municipio, lat, lon, altitude FROM gold"
+
+DATASET_SUMMARY_SQL = """
+WITH s AS (
+    SELECT COUNT(*) AS n, COUNT(DISTINCT station_id) AS st, COUNT(DISTINCT codigo_ibge) AS mu,
+           MIN(date) AS d0, MAX(date) AS d1,
+           COUNT(*) - COUNT(DISTINCT (station_id, date)) AS dup,
+           (COUNT(*) - COUNT(date)) + (COUNT(*) - COUNT(precip_mm)) + (COUNT(*) - COUNT(temp_min)) + (COUNT(*) - COUNT(temp_max)) + (COUNT(*) - COUNT(temp_avg)) + (COUNT(*) - COUNT(humidity_avg)) + (COUNT(*) - COUNT(pressure_avg)) + (COUNT(*) - COUNT(wind_speed)) + (COUNT(*) - COUNT(solar_radiation)) + (COUNT(*) - COUNT(station_id)) + (COUNT(*) - COUNT(codigo_ibge)) + (COUNT(*) - COUNT(municipio)) + (COUNT(*) - COUNT(lat)) + (COUNT(*) - COUNT(lon)) + (COUNT(*) - COUNT(altitude)) + (COUNT(*) - COUNT(precip_tomorrow)) + (COUNT(*) - COUNT(rain_tomorrow)) + (COUNT(*) - COUNT(precip_lag_1d)) + (COUNT(*) - COUNT(precip_lag_2d)) + (COUNT(*) - COUNT(precip_sum_3d)) + (COUNT(*) - COUNT(precip_sum_7d)) + (COUNT(*) - COUNT(rain_days_7d)) + (COUNT(*) - COUNT(pressure_change_24h)) + (COUNT(*) - COUNT(dry_days)) + (COUNT(*) - COUNT(temp_avg_3d)) + (COUNT(*) - COUNT(humidity_avg_3d)) + (COUNT(*) - COUNT(day_of_year_sin)) + (COUNT(*) - COUNT(day_of_year_cos)) AS nc
+    FROM gold)
+SELECT 'rows' AS indicator, CAST(n AS VARCHAR) AS value FROM s
+UNION ALL SELECT 'columns', '28' FROM s
+UNION ALL SELECT 'stations', CAST(st AS VARCHAR) FROM s
+UNION ALL SELECT 'municipalities', CAST(mu AS VARCHAR) FROM s
+UNION ALL SELECT 'first_date', strftime(d0, '%d/%m/%Y') FROM s
+UNION ALL SELECT 'last_date', strftime(d1, '%d/%m/%Y') FROM s
+UNION ALL SELECT 'duplicate_keys', CAST(dup AS VARCHAR) FROM s
+UNION ALL SELECT 'null_cells', CAST(nc AS VARCHAR) FROM s
+"""
+
+MISSING_PROFILE_SQL = """
+WITH c AS (SELECT COUNT(*) AS _rows, COUNT(*) - COUNT(date) AS "date", COUNT(*) - COUNT(precip_mm) AS "precip_mm", COUNT(*) - COUNT(temp_min) AS "temp_min", COUNT(*) - COUNT(temp_max) AS "temp_max", COUNT(*) - COUNT(temp_avg) AS "temp_avg", COUNT(*) - COUNT(humidity_avg) AS "humidity_avg", COUNT(*) - COUNT(pressure_avg) AS "pressure_avg", COUNT(*) - COUNT(wind_speed) AS "wind_speed", COUNT(*) - COUNT(solar_radiation) AS "solar_radiation", COUNT(*) - COUNT(station_id) AS "station_id", COUNT(*) - COUNT(codigo_ibge) AS "codigo_ibge", COUNT(*) - COUNT(municipio) AS "municipio", COUNT(*) - COUNT(lat) AS "lat", COUNT(*) - COUNT(lon) AS "lon", COUNT(*) - COUNT(altitude) AS "altitude", COUNT(*) - COUNT(precip_tomorrow) AS "precip_tomorrow", COUNT(*) - COUNT(rain_tomorrow) AS "rain_tomorrow", COUNT(*) - COUNT(precip_lag_1d) AS "precip_lag_1d", COUNT(*) - COUNT(precip_lag_2d) AS "precip_lag_2d", COUNT(*) - COUNT(precip_sum_3d) AS "precip_sum_3d", COUNT(*) - COUNT(precip_sum_7d) AS "precip_sum_7d", COUNT(*) - COUNT(rain_days_7d) AS "rain_days_7d", COUNT(*) - COUNT(pressure_change_24h) AS "pressure_change_24h", COUNT(*) - COUNT(dry_days) AS "dry_days", COUNT(*) - COUNT(temp_avg_3d) AS "temp_avg_3d", COUNT(*) - COUNT(humidity_avg_3d) AS "humidity_avg_3d", COUNT(*) - COUNT(day_of_year_sin) AS "day_of_year_sin", COUNT(*) - COUNT(day_of_year_cos) AS "day_of_year_cos" FROM gold),
+u AS (UNPIVOT c ON COLUMNS(* EXCLUDE (_rows)) INTO NAME column_name VALUE missing)
+SELECT column_name, CAST(missing AS BIGINT) AS missing,
+       ROUND_EVEN(100.0 * missing / _rows * 100.0, 0) / 100.0 AS percent
+FROM u WHERE missing > 0
+ORDER BY missing DESC, column_name
+"""
+
+STATION_COVERAGE_SQL = """
+SELECT station_id, municipio, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS rows
+FROM gold GROUP BY station_id, municipio
+"""
+
+RAIN_BY_MUNICIPALITY_SQL = """
+SELECT municipio, SUM(CAST(precip_mm AS DECIMAL(30,10)))::DOUBLE AS precip_total_mm
+FROM gold GROUP BY municipio ORDER BY precip_total_mm, municipio
+"""
+
+CLIMATE_SUMMARY_SQL = """
+SELECT codigo_ibge, SUM(CAST(precip_mm AS DECIMAL(30,10)))::DOUBLE AS precip_total_mm,
+       COUNT(*) FILTER (WHERE precip_mm >= 1.0) AS rain_days,
+       AVG(temp_avg) AS temp_avg, AVG(solar_radiation) AS solar_rad_avg
+FROM gold GROUP BY codigo_ibge
+"""
+
+CLIMATE_SUMMARY_BY_YEAR_SQL = """
+SELECT codigo_ibge, CAST(YEAR(date) AS INTEGER) AS year,
+       SUM(CAST(precip_mm AS DECIMAL(30,10)))::DOUBLE AS precip_total_mm,
+       COUNT(*) FILTER (WHERE precip_mm >= 1.0) AS rain_days,
+       AVG(temp_avg) AS temp_avg, AVG(solar_radiation) AS solar_rad_avg
+FROM gold GROUP BY codigo_ibge, YEAR(date)
+"""
+
+TARGET_RATE_SQL = """
+SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE rain_tomorrow = 1) AS rain_rows,
+       (COUNT(*) FILTER (WHERE rain_tomorrow = 1)) / COUNT(*) AS rate
+FROM gold
+"""
+
+ORDERED_PREVIEW_SQL = "SELECT * FROM gold ORDER BY station_id, date LIMIT 5"
+
+BINNED_SCATTER_SQL = """
+SELECT rain_tomorrow, CAST(FLOOR(solar_radiation / 1.0) AS BIGINT) AS x_bin,
+       CAST(FLOOR(temp_max / 1.0) AS BIGINT) AS y_bin, COUNT(*) AS rows
+FROM gold WHERE solar_radiation IS NOT NULL AND temp_max IS NOT NULL
+GROUP BY ALL
+"""
+
+BOX_STATS_BY_CLASS_SQL = """
+WITH q AS (
+    SELECT rain_tomorrow, COUNT(*) AS n,
+           QUANTILE_CONT(humidity_avg, 0.25) AS q1, QUANTILE_CONT(humidity_avg, 0.5) AS median,
+           QUANTILE_CONT(humidity_avg, 0.75) AS q3
+    FROM gold WHERE humidity_avg IS NOT NULL GROUP BY rain_tomorrow
+), f AS (
+    SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q
+)
+SELECT f.rain_tomorrow, f.n, f.q1, f.median, f.q3,
+       MIN(g.humidity_avg) FILTER (WHERE g.humidity_avg >= f.lo) AS whisker_low,
+       MAX(g.humidity_avg) FILTER (WHERE g.humidity_avg <= f.hi) AS whisker_high,
+       COUNT(*) FILTER (WHERE g.humidity_avg < f.lo OR g.humidity_avg > f.hi) AS outliers
+FROM f JOIN gold g ON g.rain_tomorrow = f.rain_tomorrow AND g.humidity_avg IS NOT NULL
+GROUP BY f.rain_tomorrow, f.n, f.q1, f.median, f.q3
+"""

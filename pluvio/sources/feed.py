@@ -81,12 +81,12 @@ def upsert_hourly_feed(raw: DataFrame) -> DataFrame:
 
 def feed_cell_audit(raw: DataFrame) -> DataFrame:
     """Per measure column, how many raw cells are valid, sentinel, empty, null or junk."""
+    classes = raw.select(*[cell_class(c).alias(c) for c in FEED_MEASURES])
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in FEED_MEASURES:
-        cls = cell_class(c)
         for k in ("valid", "sentinel", "empty", "null", "junk"):
-            aggs.append(F.count_if(cls == F.lit(k)).alias(f"{c}__{k}"))
-    wide = raw.agg(*aggs)
+            aggs.append(F.count_if(F.col(c) == F.lit(k)).alias(f"{c}__{k}"))
+    wide = classes.agg(*aggs)
     stack_args = ", ".join(
         f"'{c}', `{c}__valid`, `{c}__sentinel`, `{c}__empty`, `{c}__null`, `{c}__junk`" for c in FEED_MEASURES
     )
@@ -159,3 +159,99 @@ __all__ = [
     "station_quality_gate",
     "upsert_hourly_feed",
 ]
+
+
+# Reference statements (DuckDB). FEED_CELL_AUDIT_SQL reads `hourly_obs`;
+# STATION_QUALITY_GATE_SQL reads `current_hourly` (the current readings).
+FEED_CELL_AUDIT_SQL = """
+SELECT 'precip' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN precip IS NULL THEN 'null' WHEN TRIM(precip) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(precip), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(precip), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'pressure' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN pressure IS NULL THEN 'null' WHEN TRIM(pressure) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(pressure), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(pressure), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'radiation' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN radiation IS NULL THEN 'null' WHEN TRIM(radiation) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(radiation), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(radiation), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'temp' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN temp IS NULL THEN 'null' WHEN TRIM(temp) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(temp), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(temp), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'temp_max' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN temp_max IS NULL THEN 'null' WHEN TRIM(temp_max) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(temp_max), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(temp_max), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'temp_min' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN temp_min IS NULL THEN 'null' WHEN TRIM(temp_min) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(temp_min), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(temp_min), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'humidity' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN humidity IS NULL THEN 'null' WHEN TRIM(humidity) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(humidity), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(humidity), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'wind' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN wind IS NULL THEN 'null' WHEN TRIM(wind) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(wind), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(wind), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+UNION ALL
+SELECT 'gust' AS column_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE k = 'valid') AS valid, COUNT(*) FILTER (WHERE k = 'sentinel') AS sentinel,
+       COUNT(*) FILTER (WHERE k = 'empty') AS empty, COUNT(*) FILTER (WHERE k = 'null') AS null_cells,
+       COUNT(*) FILTER (WHERE k = 'junk') AS junk
+FROM (SELECT CASE WHEN gust IS NULL THEN 'null' WHEN TRIM(gust) = '' THEN 'empty'
+             WHEN regexp_full_match(REPLACE(TRIM(gust), ',', '.'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CASE WHEN TRY_CAST(REPLACE(TRIM(gust), ',', '.') AS DOUBLE) = -9999 THEN 'sentinel' ELSE 'valid' END
+             ELSE 'junk' END AS k FROM hourly_obs)
+"""
+
+STATION_QUALITY_GATE_SQL = """
+SELECT station_id, COUNT(*) AS hours,
+       SUM((precip IS NULL)::INT + (pressure IS NULL)::INT + (radiation IS NULL)::INT + (temp IS NULL)::INT
+           + (temp_max IS NULL)::INT + (temp_min IS NULL)::INT + (humidity IS NULL)::INT
+           + (wind IS NULL)::INT)::BIGINT AS missing_cells,
+       missing_cells / (8.0 * COUNT(*)) AS missing_share,
+       missing_cells / (8.0 * COUNT(*)) <= 0.30 AS passes
+FROM current_hourly GROUP BY station_id
+"""
