@@ -43,6 +43,7 @@ def value_prefix(
         .groupBy(*groups, value)
         .agg(*[expr.cast("long").alias(n) if n == "cnt" else expr.alias(n) for n, expr in weights.items()])
     )
+    buckets = max(2, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = merged.groupBy(*groups).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("_bounds")
