@@ -1 +1,248 @@
-"""Groups of near copies."""
+"""Groups of near copies by an exact n-gram Jaccard join.
+
+Documents and their word n-grams form a sparse incidence matrix; two documents overlap by
+the entry of its product with its own transpose. Only entries that can reach the
+similarity are computed:
+
+1. Two similar sets share an n-gram among the rarest fifth of each. Those columns name the
+   candidates. Rarity comes from a count table of fixed size over all documents.
+2. Candidates are multiplied block by block of n-grams and their overlaps added up. Pairs
+   whose sizes alone rule them out are never multiplied.
+3. Only connections matter, so a column's documents first meet a few pivots each. Then only
+   members of different groups that share a column still meet. No link between groups is
+   lost, and a large group never meets itself in full.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pluvio.llm.components import components
+from pluvio.llm.sketch import bitmap, has_bit
+from pluvio.llm.wordhash import mix, per_text, run_hashes, slices, text_bytes, word_bounds, word_hashes
+
+#: Words in an n-gram, and the least similarity of a link in hundredths.
+N, PERCENT = 5, 80
+#: Slots of the table that counts n-grams, and the parts it is summed in.
+COUNTERS, PARTS = 1 << 22, 64
+#: Documents of a column that all its others are compared with first.
+PIVOTS = 4
+#: N-grams of a document that are multiplied at a time, about.
+BLOCK = 50_000
+
+
+def shingle_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text as hashes, and the text each belongs to, in order.
+
+    A text of fewer than n words has its whole word sequence as its only one.
+    """
+    raw, at = text_bytes(texts)
+    starts, ends, first = word_bounds(raw, at)
+    words, counts = word_hashes(raw, starts, ends, fold=True), np.diff(first)
+    text_of = np.repeat(np.arange(len(counts)), counts)
+    grams = run_hashes(words, n)
+    whole = np.flatnonzero(np.arange(len(grams)) + n <= first[text_of[: len(grams)] + 1])
+    hashes, text = [grams[whole]], [text_of[whole]]
+    for k in range(1, n):
+        short = np.flatnonzero(counts == k)
+        hashes.append(run_hashes(words, k, salt=k)[first[short]])
+        text.append(short)
+    hashes, text = np.concatenate(hashes), np.concatenate(text)
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    return hashes[new], text[new]
+
+
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How common n-grams are over all documents: a rough logarithm per slot of a hash table."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for _, texts in slices(batch["text"]):
+                table += np.bincount((shingle_sets(texts)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        parts = [zlib.compress(x.tobytes(), 1) for x in np.split(table, PARTS)]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": pa.array(parts, pa.binary())})
+
+    def add(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS // PARTS, dtype=np.int64)
+        for batch in rows:
+            for counts in batch["counts"]:
+                total += np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.int64)
+        level = np.round(4 * np.log2(1 + total)).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([level.tobytes()], pa.binary())})
+
+    summed = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary")
+    return np.concatenate([np.frombuffer(row.levels, dtype=np.uint8) for row in sorted(summed.collect())])
+
+
+def _set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each whole set; 0 for an empty one."""
+    sums = np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(0x5BD1E995)), dtype=np.uint64)]).astype(np.uint64)
+    ends = np.cumsum(sizes)
+    return np.where(sizes > 0, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)), 0)
+
+
+def _column(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
+
+
+def document_sets(docs: DataFrame) -> DataFrame:
+    """Each document's `n_shingles` and `set_key`, equal for equal sets."""
+
+    def rows(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        hashes, text = shingle_sets(texts)
+        sizes = np.bincount(text, minlength=len(texts))
+        return pa.RecordBatch.from_arrays([ids, pa.array(sizes), _column(_set_keys(hashes, sizes))], ["doc_id", "n_shingles", "set_key"])
+
+    return per_text(docs, rows, "doc_id long, n_shingles long, set_key long")
+
+
+def rare_grams(docs: DataFrame, levels: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """The columns that name candidates: (`gram`, `set_key`) for the rarest n-grams of each set.
+
+    Any similar set shares at least one of them. With `wanted`, a bitmap, only those it has.
+    """
+    spark = docs.sparkSession.sparkContext
+    shared = spark.broadcast(levels)
+
+    def rows(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        hashes, text = shingle_sets(texts)
+        sizes = np.bincount(text, minlength=len(texts))
+        keys = _set_keys(hashes, sizes)
+        once = np.zeros(len(texts), dtype=bool)
+        once[np.unique(keys, return_index=True)[1]] = True  # equal sets are one row of the matrix
+        hashes, text = hashes[once[text]], text[once[text]]
+        order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], text))
+        hashes, text = hashes[order], text[order]
+        kept = np.where(once, sizes, 0)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(kept) - kept, kept)
+        rare = place <= sizes[text] - -(-percent * sizes[text] // 100)
+        hashes, text = hashes[rare], text[rare]
+        if wanted is not None:
+            there = has_bit(wanted.value, hashes)
+            hashes, text = hashes[there], text[there]
+        return pa.RecordBatch.from_arrays([_column(hashes), _column(keys[text])], ["gram", "set_key"])
+
+    return per_text(docs, rows, "gram long, set_key long")
+
+
+def set_blocks(docs: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
+    """The whole sets of the documents in `members`: (`id`, `block`, `grams`)."""
+    chosen = bitmap(members.select(F.xxhash64("id").alias("mark")), "mark")
+
+    def rows(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        hashes, text = shingle_sets(texts)
+        block = (hashes >> np.uint64(32)) % np.uint64(blocks)
+        order = np.lexsort((block, text)) if blocks > 1 else np.arange(len(text))
+        hashes, text, block = hashes[order], text[order], block[order]
+        heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (block[1:] != block[:-1])]) if len(text) else np.zeros(0, np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[heads, len(text)].astype(np.int32)), _column(hashes))
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(text[heads])), pa.array(block[heads].astype(np.int32)), lists], ["id", "block", "grams"])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(has_bit(chosen.value, batch["mark"].to_numpy()))).select(["doc_id", "text"])
+
+    some = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(marked, "doc_id long, text string")
+    return per_text(some, rows, "id long, block int, grams array<long>")
+
+
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def links(docs: DataFrame, pairs: DataFrame, blocks: int, percent: int = PERCENT) -> DataFrame:
+    """The pairs (`a`, `b`, sizes `size_a`, `size_b`) whose sets are similar.
+
+    A pair's overlap is the sum of its overlaps in each block of n-grams.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = set_blocks(docs, ids, blocks)
+    left = sets.select(F.col("id").alias("a"), "block", F.col("grams").alias("grams_a"))
+    right = sets.select(F.col("id").alias("b"), "block", F.col("grams").alias("grams_b"))
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    overlaps = pairs.join(left, "a").join(right, ["b", "block"]).select("a", "b", "size_a", "size_b", shared.alias("shared"))
+    if blocks > 1:
+        overlaps = overlaps.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    return overlaps.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
+
+
+def _ordered(pairs: DataFrame, one: str, other: str, percent: int) -> DataFrame:
+    """Distinct pairs with the smaller id first, without those that their sizes rule out."""
+    low, high = F.least(one, other), F.greatest(one, other)  # structs of id and size
+    return (
+        pairs.where((F.col(one).id != F.col(other).id) & _sizes_allow(F.col(one).size, F.col(other).size, percent))
+        .select(low.id.alias("a"), high.id.alias("b"), low.size.alias("size_a"), high.size.alias("size_b"))
+        .distinct()
+    )
+
+
+def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Every member of a column with each of the column's pivots."""
+    pivots = [F.min_by("member", F.xxhash64(F.lit(n), F.col("member.id"))) for n in range(PIVOTS)]
+    heads = members.groupBy("gram").agg(F.array_distinct(F.array(*pivots)).alias("pivots"))
+    return _ordered(members.join(heads, "gram").select("member", F.explode("pivots").alias("pivot")), "member", "pivot", percent)
+
+
+def _remaining_pairs(members: DataFrame, found: DataFrame, done: DataFrame, percent: int) -> DataFrame:
+    """Pairs still to be compared: members of different groups that share a column."""
+    rows = members.join(found, F.col("member.id") == F.col("id"), "left").select(
+        "gram", "member", F.coalesce("component", "member.id").alias("group")
+    )
+    groups = rows.select("gram", "group").distinct()
+    several = groups.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    groups = groups.join(several.select("gram"), "gram", "left_semi")
+    meeting = (
+        groups.withColumnRenamed("group", "group_a")
+        .join(groups.withColumnRenamed("group", "group_b"), "gram")
+        .where("group_a < group_b")
+        .select("group_a", "group_b")
+        .distinct()
+    )
+    inside = rows.select("group", "member").distinct()
+    pairs = meeting.join(inside.select(F.col("group").alias("group_a"), F.col("member").alias("one")), "group_a").join(
+        inside.select(F.col("group").alias("group_b"), F.col("member").alias("other")), "group_b"
+    )
+    return _ordered(pairs, "one", "other", percent).join(done.select("a", "b"), ["a", "b"], "left_anti")
+
+
+def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Each document's `n_shingles` and `component_id`, the smallest id its links reach.
+
+    Words are lower-cased in A-Z. Two documents link when their sets of distinct 5-word
+    shingles have a Jaccard similarity of at least `percent` hundredths; documents with
+    equal sets always do. Null, empty and blank texts have no shingles, link with nothing
+    and form a component each. Ids are expected to be unique and not null: rows that share
+    an id are one document with several sets. Other columns are ignored.
+    """
+    sets = document_sets(docs).checkpoint()
+    distinct = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size"))
+    longest = distinct.agg(F.max("size")).first()[0] or 0
+    blocks = 1 + longest // BLOCK
+    levels = gram_counts(docs)
+    held = rare_grams(docs, levels, percent).groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+    columns = held.where("low <> high").select("gram").checkpoint()
+    members = (
+        rare_grams(docs, levels, percent, bitmap(columns, "gram"))
+        .join(columns, "gram")
+        .distinct()
+        .join(distinct, "set_key")
+        .select("gram", F.struct("id", "size").alias("member"))
+        .checkpoint()
+    )
+    first = _pivot_pairs(members, percent).checkpoint()
+    found = links(docs, first, blocks, percent).checkpoint()
+    rest = _remaining_pairs(members, components(found), first, percent).checkpoint()
+    every = components(found.unionByName(links(docs, rest, blocks, percent)))
+    classes = distinct.join(every, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
+    return sets.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

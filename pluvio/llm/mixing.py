@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Most sources whose rates are broadcast; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 #: Largest mean repetition rate; beyond it a source is too small for its weight.
 MAX_RATE = 500.0
 
@@ -75,7 +77,9 @@ def mix_sources(
     rows draw the same count. Null ids and null or empty texts are rows like others; an
     empty table gives an empty one. Rows of a hot source spread by hash, not by source.
     """
-    rates = repetition_rates(docs, weights)
+    rates = repetition_rates(docs, weights).checkpoint()
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     rated = docs.join(rates, docs["source"].eqNullSafe(rates["mix_source"]))
     n = _poisson_count(F.col("mix_rate"), _uniform(F.lit(seed), docs["doc_id"]))
     counted = rated.select(*[docs[c] for c in docs.columns], n.alias("mix_n")).where("mix_n > 0")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import read_table
-from pluvio.llm import bpe, conversations, exact, fingerprint, lines, mixing, tokencount, toxicity
+from pluvio.llm import bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, tokencount, toxicity
 
 #: The labelled categories, in chain order.
 CATEGORIES = ("quality", "toxic")
@@ -93,9 +93,10 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that stand earlier in the corpus."""
-    raise NotImplementedError
+    kept = passages.drop_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    raise NotImplementedError
+    return jaccard.near_copy_groups(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.wordhash import mix, text_bytes, word_bounds
+from pluvio.llm.wordhash import mix, slices, text_bytes, word_bounds
 
 #: Most labelled rows used for training, taken in hash order.
 MAX_ROWS = 12_000
@@ -47,13 +47,13 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.tile(doc, len(OPENINGS))
 
 
-def _distinct_features(texts: pa.Array, batch: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As word_features, each feature once per text."""
     parts = []
-    for i in range(0, len(texts), batch):
-        features, doc = word_features(texts.slice(i, batch))
+    for i, some in slices(texts):
+        features, doc = word_features(some)
         parts.append(np.unique((doc.astype(np.int64) + i) << BITS | features))
-    seen = np.concatenate(parts)
+    seen = np.concatenate(parts) if parts else np.zeros(0, np.int64)
     return seen & ((1 << BITS) - 1), seen >> BITS
 
 
@@ -133,11 +133,13 @@ class ToxicityChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each category."""
-        features, doc = word_features(texts)
-        out = np.zeros((len(texts), 0))
-        for model in self.models:
-            out = np.column_stack([out, model.predict(features, doc, out)])
-        return out
+        parts = []
+        for _, some in slices(texts):
+            (features, doc), out = word_features(some), np.zeros((len(some), 0))
+            for model in self.models:
+                out = np.column_stack([out, model.predict(features, doc, out)])
+            parts.append(out)
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.models)))
 
 
 def fit_chain(

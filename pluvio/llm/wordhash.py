@@ -7,8 +7,11 @@ decoding and without a Python step per document or word. Null texts count as emp
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes hashed at a time: bounds the 8-byte temporaries a text needs.
 PIECE = 1 << 20
@@ -50,6 +53,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about `most` bytes at most, or a single longer one, and where they start."""
+    sizes = np.cumsum(np.diff(text_bytes(texts)[1]))
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(sizes, (sizes[i - 1] if i else 0) + most, side="right")))
+        yield i, texts.slice(i, j - i)
+        i = j
+
+
 def word_bounds(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of the first word of each text."""
     word = ~_SPACE[raw]
@@ -90,13 +103,27 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: boo
     return mix(out)
 
 
-def run_hashes(words: np.ndarray, k: int, salt: int = 0) -> np.ndarray:
-    """A 64-bit hash of every k consecutive words, by the first word's number."""
+def run_hashes(words: np.ndarray, k: int, salt: int = 0, base: int = _BASE) -> np.ndarray:
+    """A 64-bit hash of every k consecutive words, by the first word's number.
+
+    Hashes with another (odd) base are independent.
+    """
     n = len(words) - k + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     out = np.full(n, salt, dtype=np.uint64)
     for j in range(k):
-        out *= np.uint64(_BASE)
+        out *= np.uint64(base)
         out += words[j : j + n]
     return mix(out)
+
+
+def per_text(docs: DataFrame, rows_of: Callable[[pa.Array, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply a function of ids and texts to the documents, a few megabytes at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, texts in slices(batch["text"]):
+                yield rows_of(batch["doc_id"].slice(i, len(texts)), texts)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
