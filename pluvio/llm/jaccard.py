@@ -37,11 +37,8 @@ PIVOTS = 4
 BLOCK = 50_000
 
 
-def shingle_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text as hashes, and the text each belongs to, in order.
-
-    A text of fewer than n words has its whole word sequence as its only one.
-    """
+def _shingles(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams as 48-bit hashes, and the text each belongs to."""
     raw, at = text_bytes(texts)
     starts, ends, first = word_bounds(raw, at)
     words, counts = word_hashes(raw, starts, ends, fold=True), np.diff(first)
@@ -53,12 +50,20 @@ def shingle_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
         short = np.flatnonzero(counts == k)
         hashes.append(run_hashes(words, k, salt=k)[first[short]])
         text.append(short)
-    hashes, text = np.concatenate(hashes), np.concatenate(text)
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return hashes[new], text[new]
+    return np.concatenate(hashes) >> np.uint64(16), np.concatenate(text)
+
+
+def shingle_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text as 48-bit hashes, and the text each belongs to, in order.
+
+    A text of fewer than n words has its whole word sequence as its only one.
+    """
+    hashes, text = _shingles(texts, n)
+    both = np.sort(text.astype(np.uint64) << np.uint64(48) | hashes)
+    new = np.ones(len(both), dtype=bool)
+    new[1:] = both[1:] != both[:-1]
+    both = both[new]
+    return both & np.uint64((1 << 48) - 1), (both >> np.uint64(48)).astype(np.int64)
 
 
 def gram_counts(docs: DataFrame) -> np.ndarray:
@@ -68,7 +73,7 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
         table = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, texts in slices(batch["text"]):
-                table += np.bincount((shingle_sets(texts)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                table += np.bincount((_shingles(texts)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         parts = [zlib.compress(x.tobytes(), 1) for x in np.split(table, PARTS)]
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
@@ -77,7 +82,7 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
         for batch in rows:
             for counts in batch["counts"]:
                 total += np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.int64)
-        level = np.round(4 * np.log2(1 + total)).astype(np.uint8)
+        level = np.round(1.5 * np.log2(1 + total)).clip(max=63).astype(np.uint8)
         yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([level.tobytes()], pa.binary())})
 
     summed = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary")
@@ -121,7 +126,8 @@ def rare_grams(docs: DataFrame, levels: np.ndarray, percent: int, wanted: np.nda
         once = np.zeros(len(texts), dtype=bool)
         once[np.unique(keys, return_index=True)[1]] = True  # equal sets are one row of the matrix
         hashes, text = hashes[once[text]], text[once[text]]
-        order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], text))
+        level = shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+        order = np.argsort(text.astype(np.uint64) << np.uint64(48) | level << np.uint64(42) | hashes >> np.uint64(6))
         hashes, text = hashes[order], text[order]
         kept = np.where(once, sizes, 0)
         place = np.arange(len(text)) - np.repeat(np.cumsum(kept) - kept, kept)
@@ -137,23 +143,23 @@ def rare_grams(docs: DataFrame, levels: np.ndarray, percent: int, wanted: np.nda
 
 def set_blocks(docs: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
     """The whole sets of the documents in `members`: (`id`, `block`, `grams`)."""
-    chosen = bitmap(members.select(F.xxhash64("id").alias("mark")), "mark")
+    chosen = bitmap(members, "id")
 
     def rows(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        hashes, text = shingle_sets(texts)
-        block = (hashes >> np.uint64(32)) % np.uint64(blocks)
-        order = np.lexsort((block, text)) if blocks > 1 else np.arange(len(text))
-        hashes, text, block = hashes[order], text[order], block[order]
-        heads = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (block[1:] != block[:-1])]) if len(text) else np.zeros(0, np.int64)
+        there = pa.array(has_bit(chosen.value, ids.to_numpy(zero_copy_only=False)))
+        ids = ids.filter(there)
+        hashes, text = shingle_sets(texts.filter(there))
+        block = (hashes >> np.uint64(24)) % np.uint64(blocks)
+        if blocks > 1:
+            order = np.lexsort((block, text))
+            hashes, text, block = hashes[order], text[order], block[order]
+        new = np.ones(len(text), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (block[1:] != block[:-1])
+        heads = np.flatnonzero(new)
         lists = pa.ListArray.from_arrays(pa.array(np.r_[heads, len(text)].astype(np.int32)), _column(hashes))
         return pa.RecordBatch.from_arrays([ids.take(pa.array(text[heads])), pa.array(block[heads].astype(np.int32)), lists], ["id", "block", "grams"])
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(has_bit(chosen.value, batch["mark"].to_numpy()))).select(["doc_id", "text"])
-
-    some = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(marked, "doc_id long, text string")
-    return per_text(some, rows, "id long, block int, grams array<long>")
+    return per_text(docs, rows, "id long, block int, grams array<long>")
 
 
 def _sizes_allow(a: Column, b: Column, percent: int) -> Column:

@@ -44,13 +44,11 @@ class _Pieces:
         least = seeds[:n].copy()
         for j in range(1, WINDOW - SEED + 1):
             np.minimum(least, seeds[j : j + n], out=least)
-        at = np.arange(n)
-        for j in range(WINDOW - SEED, -1, -1):  # the leftmost of equal ones
-            same = seeds[j : j + n] == least
-            at[same] = np.flatnonzero(same) + j
         windows = np.flatnonzero(np.arange(n) + WINDOW <= bounds[text_of[:n] + 1])
         new = np.ones(len(windows), dtype=bool)
-        new[1:] = (windows[1:] != windows[:-1] + 1) | (at[windows[1:]] != at[windows[:-1]])
+        # A seed ends with the window that opens with it, even if the same words follow again.
+        before, after = windows[:-1], windows[1:]
+        new[1:] = (after != before + 1) | (least[after] != least[before]) | (least[before] == seeds[before])
         heads = np.flatnonzero(new)
         self.first = windows[heads]
         self.count = np.diff(np.r_[heads, len(windows)])

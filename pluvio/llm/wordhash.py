@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 #: Bytes hashed at a time: bounds the 8-byte temporaries a text needs.
 PIECE = 1 << 20
+#: Texts handled at a time at most, so that a text's number fits in 16 bits.
+MOST_TEXTS = 1 << 16
 
 _rng = np.random.default_rng(20240607)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -58,7 +60,8 @@ def slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, pa.Array
     sizes = np.cumsum(np.diff(text_bytes(texts)[1]))
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(sizes, (sizes[i - 1] if i else 0) + most, side="right")))
+        j = int(np.searchsorted(sizes, (sizes[i - 1] if i else 0) + most, side="right"))
+        j = min(max(i + 1, j), i + MOST_TEXTS)
         yield i, texts.slice(i, j - i)
         i = j
 
