@@ -114,7 +114,8 @@ def document_sets(docs: DataFrame) -> DataFrame:
 def rare_grams(docs: DataFrame, levels: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The columns that name candidates: (`gram`, `set_key`) for the rarest n-grams of each set.
 
-    Any similar set shares at least one of them. With `wanted`, a bitmap, only those it has.
+    Any similar set shares at least one of them. With `wanted`, a bitmap, only those it has,
+    and `place`, how many rarer n-grams the set has.
     """
     spark = docs.sparkSession.sparkContext
     shared = spark.broadcast(levels)
@@ -132,13 +133,14 @@ def rare_grams(docs: DataFrame, levels: np.ndarray, percent: int, wanted: np.nda
         kept = np.where(once, sizes, 0)
         place = np.arange(len(text)) - np.repeat(np.cumsum(kept) - kept, kept)
         rare = place <= sizes[text] - -(-percent * sizes[text] // 100)
-        hashes, text = hashes[rare], text[rare]
-        if wanted is not None:
-            there = has_bit(wanted.value, hashes)
-            hashes, text = hashes[there], text[there]
-        return pa.RecordBatch.from_arrays([_column(hashes), _column(keys[text])], ["gram", "set_key"])
+        hashes, text, place = hashes[rare], text[rare], place[rare]
+        if wanted is None:
+            return pa.RecordBatch.from_arrays([_column(hashes), _column(keys[text])], ["gram", "set_key"])
+        there = has_bit(wanted.value, hashes)
+        columns = [_column(hashes[there]), _column(keys[text[there]]), _column(place[there])]
+        return pa.RecordBatch.from_arrays(columns, ["gram", "set_key", "place"])
 
-    return per_text(docs, rows, "gram long, set_key long")
+    return per_text(docs, rows, "gram long, set_key long" + (", place long" if wanted is not None else ""))
 
 
 def set_blocks(docs: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
@@ -162,9 +164,10 @@ def set_blocks(docs: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
     return per_text(docs, rows, "id long, block int, grams array<long>")
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _can_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sizes allow a link, if `place` n-grams of each set are surely not shared."""
+    most = F.least(a.size - a.place, b.size - b.place)
+    return (100 + percent) * most >= percent * (a.size + b.size)
 
 
 def links(docs: DataFrame, pairs: DataFrame, blocks: int, percent: int = PERCENT) -> DataFrame:
@@ -185,17 +188,21 @@ def links(docs: DataFrame, pairs: DataFrame, blocks: int, percent: int = PERCENT
 
 def _ordered(pairs: DataFrame, one: str, other: str, percent: int) -> DataFrame:
     """Distinct pairs with the smaller id first, without those that their sizes rule out."""
-    low, high = F.least(one, other), F.greatest(one, other)  # structs of id and size
+    low, high = F.least(one, other), F.greatest(one, other)  # structs of id, size and place
     return (
-        pairs.where((F.col(one).id != F.col(other).id) & _sizes_allow(F.col(one).size, F.col(other).size, percent))
+        pairs.where((F.col(one).id != F.col(other).id) & _can_link(F.col(one), F.col(other), percent))
         .select(low.id.alias("a"), high.id.alias("b"), low.size.alias("size_a"), high.size.alias("size_b"))
         .distinct()
     )
 
 
 def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Every member of a column with each of the column's pivots."""
-    pivots = [F.min_by("member", F.xxhash64(F.lit(n), F.col("member.id"))) for n in range(PIVOTS)]
+    """Every member of a column with each of the column's pivots.
+
+    Pivots are members with few n-grams of their own: those resemble most others.
+    """
+    near = F.floor(F.log2(F.col("member.place") + 1))
+    pivots = [F.min_by("member", F.struct(near, F.xxhash64(F.lit(n), F.col("member.id")))) for n in range(PIVOTS)]
     heads = members.groupBy("gram").agg(F.array_distinct(F.array(*pivots)).alias("pivots"))
     return _ordered(members.join(heads, "gram").select("member", F.explode("pivots").alias("pivot")), "member", "pivot", percent)
 
@@ -215,7 +222,8 @@ def _remaining_pairs(members: DataFrame, found: DataFrame, done: DataFrame, perc
         .select("group_a", "group_b")
         .distinct()
     )
-    inside = rows.select("group", "member").distinct()
+    # The least place stands for the rarest n-gram that a member shares with any other.
+    inside = rows.groupBy("group", "member.id").agg(F.min("member").alias("member"))
     pairs = meeting.join(inside.select(F.col("group").alias("group_a"), F.col("member").alias("one")), "group_a").join(
         inside.select(F.col("group").alias("group_b"), F.col("member").alias("other")), "group_b"
     )
@@ -243,7 +251,7 @@ def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .join(columns, "gram")
         .distinct()
         .join(distinct, "set_key")
-        .select("gram", F.struct("id", "size").alias("member"))
+        .select("gram", F.struct("id", "size", "place").alias("member"))
         .checkpoint()
     )
     first = _pivot_pairs(members, percent).checkpoint()
