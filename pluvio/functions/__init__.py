@@ -5,7 +5,6 @@ from pluvio.functions.cells import (
     cell_class,
     clean_numeric,
     code_from_file_name,
-    exact_mean,
     exact_sum,
     format_period,
     parse_number,
@@ -22,7 +21,6 @@ __all__ = [
     "cell_class",
     "clean_numeric",
     "code_from_file_name",
-    "exact_mean",
     "exact_sum",
     "format_period",
     "parse_number",

@@ -69,13 +69,10 @@ def exact_sum(c: str | Column) -> Column:
 
     Ten hourly readings of 0.1 mm must add up to exactly 1.0 mm, which a floating
     sum does not guarantee; the decimal sum is also independent of partitioning.
+    Values of 1e20 and more fit no DECIMAL here and no gauge reads them: they count as
+    missing.
     """
-    return F.sum(_col(c).cast("decimal(30,10)")).cast("double")
-
-
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values: exact decimal sum divided by the count, as DOUBLE."""
-    return exact_sum(c) / F.count(_col(c)).cast("double")
+    return F.try_sum(_col(c).try_cast("decimal(30,10)")).cast("double")
 
 
 def radiation_mj(total_kj: str | Column) -> Column:

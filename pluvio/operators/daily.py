@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.cells import exact_mean, exact_sum, radiation_mj
+from pluvio.functions.cells import exact_sum, radiation_mj
 from pluvio.schemas import SILVER_COLUMNS
 
 # Identity used when neither the file nor the catalog knows better.
@@ -31,10 +31,10 @@ def daily_aggregates() -> list:
         F.coalesce(exact_sum("precip"), F.lit(0.0)).alias("precip_mm"),
         F.min("temp_min").alias("temp_min"),
         F.max("temp_max").alias("temp_max"),
-        exact_mean("temp").alias("temp_avg"),
-        exact_mean("humidity").alias("humidity_avg"),
-        exact_mean("pressure").alias("pressure_avg"),
-        exact_mean("wind").alias("wind_speed"),
+        F.avg("temp").alias("temp_avg"),
+        F.avg("humidity").alias("humidity_avg"),
+        F.avg("pressure").alias("pressure_avg"),
+        F.avg("wind").alias("wind_speed"),
         radiation_mj(F.coalesce(exact_sum("radiation"), F.lit(0.0))).alias("solar_radiation"),
     ]
 

@@ -14,12 +14,13 @@ failure, leaves the tables unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators.daily import silver_from_hourly
 from pluvio.operators.features import build_gold
-from pluvio.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from pluvio.schemas import GOLD_COLUMNS, HOURLY_FEED_SCHEMA, SILVER_COLUMNS
 from pluvio.sources.feed import KEY, clean_winners, feed_winners, keyed_feed, station_quality_gate
 
 BUCKETS = 32
@@ -31,18 +32,26 @@ def bucket_of(station: str | F.Column = "station_id", buckets: int = BUCKETS) ->
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing was ever written there; other errors propagate."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(path).where("station_id IS NOT NULL")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
 
+def replace_partitions(df: DataFrame, path: str, parts: list[int]) -> None:
+    """Replace the partitions `parts` under `path` by the rows of `df`.
 
-def _replace_partitions(df: DataFrame, path: str) -> None:
-    """Replace the partitions present in `df` (and only those) under `path`."""
+    Each gets a marker row without a station, which readers skip: a partition that has
+    lost all its rows is then overwritten too, not left as it was.
+    """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    markers = spark.createDataFrame([(p,) for p in parts], f"{PART} int")
+    df = df.unionByName(markers, allowMissingColumns=True)
     df.checkpoint(eager=True).write.mode("overwrite").partitionBy(PART).parquet(path)
 
 
@@ -56,30 +65,39 @@ class FeedStore:
         self.gold_path = f"{self.folder}/gold"
         self.quality_path = f"{self.folder}/station_quality"
 
-    def _read(self, path: str, parts: DataFrame | None = None) -> DataFrame | None:
-        if not _exists(self.spark, path):
-            return None
-        df = self.spark.read.parquet(path)
-        return df if parts is None else df.join(F.broadcast(parts), PART, "left_semi")
+    def _read(self, path: str, parts: list[int] | None = None) -> DataFrame | None:
+        df = read_if_there(self.spark, path)
+        return df if df is None or parts is None else df.where(F.col(PART).isin(parts))
 
-    def readings(self) -> DataFrame | None:
-        return self._read(self.readings_path)
+    def _no_readings(self) -> DataFrame:
+        return feed_winners(self.spark.createDataFrame([], HOURLY_FEED_SCHEMA))
 
-    def silver(self) -> DataFrame | None:
-        s = self._read(self.silver_path)
-        return None if s is None else s.select(*SILVER_COLUMNS)
+    def readings(self) -> DataFrame:
+        """Current readings; like the tables below, typed and empty before the first merge."""
+        found = self._read(self.readings_path)
+        return self._no_readings() if found is None else found.drop(PART)
 
-    def gold(self) -> DataFrame | None:
-        g = self._read(self.gold_path)
-        return None if g is None else g.select(*GOLD_COLUMNS)
+    def silver(self) -> DataFrame:
+        found = self._read(self.silver_path)
+        if found is None:
+            found = silver_from_hourly(clean_winners(self._no_readings()), self.catalog)
+        return found.select(*SILVER_COLUMNS)
+
+    def gold(self) -> DataFrame:
+        found = self._read(self.gold_path)
+        return (build_gold(self.silver()) if found is None else found).select(*GOLD_COLUMNS)
+
+    def quality(self) -> DataFrame:
+        found = self._read(self.quality_path)
+        return station_quality_gate(clean_winners(self._no_readings())) if found is None else found.drop(PART)
 
     def merge(self, landed_raw: DataFrame, with_gold: bool = True, with_quality: bool = False) -> DataFrame:
         """Merge raw feed rows; returns the touched (station_id, date) keys."""
         keyed = keyed_feed(landed_raw)
         touched = keyed.select("station_id", "date").distinct().withColumn(PART, bucket_of("station_id", self.buckets))
         touched = touched.checkpoint(eager=True)
-        # One row per touched bucket: at most `buckets` rows.
-        parts = touched.select(PART).distinct()
+        # At most `buckets` numbers: as literals they prune the tables' partitions.
+        parts = [r[PART] for r in touched.select(PART).distinct().collect()]
         stations = touched.select("station_id").distinct()
 
         # 1. Current readings: max-merge the new winners into the touched buckets.
@@ -87,7 +105,7 @@ class FeedStore:
         old_w = self._read(self.readings_path, parts)
         merged = new_w if old_w is None else old_w.drop(PART).unionByName(new_w)
         merged = merged.groupBy(*KEY).agg(F.max("w").alias("w")).withColumn(PART, bucket_of("station_id", self.buckets))
-        _replace_partitions(merged, self.readings_path)
+        replace_partitions(merged, self.readings_path, parts)
 
         # 2. Silver: recompute the touched station-days from the merged readings.
         readings = self._read(self.readings_path, parts)
@@ -97,7 +115,7 @@ class FeedStore:
         kept = None if old_s is None else old_s.join(touched.select("station_id", "date"), ["station_id", "date"],
                                                      "left_anti").select(*SILVER_COLUMNS)
         new_s = fresh if kept is None else kept.unionByName(fresh)
-        _replace_partitions(new_s.withColumn(PART, bucket_of("station_id", self.buckets)), self.silver_path)
+        replace_partitions(new_s.withColumn(PART, bucket_of("station_id", self.buckets)), self.silver_path, parts)
 
         # 3. Gold: rebuild the touched stations from their whole silver history (their
         # later windows, dry streaks and the previous row's label all depend on it).
@@ -108,7 +126,7 @@ class FeedStore:
             old_g = self._read(self.gold_path, parts)
             kept_g = None if old_g is None else old_g.join(stations, "station_id", "left_anti").select(*GOLD_COLUMNS)
             new_g = rebuilt if kept_g is None else kept_g.unionByName(rebuilt)
-            _replace_partitions(new_g.withColumn(PART, bucket_of("station_id", self.buckets)), self.gold_path)
+            replace_partitions(new_g.withColumn(PART, bucket_of("station_id", self.buckets)), self.gold_path, parts)
 
         # 4. Per-station missing-data share over the station's current readings.
         if with_quality:
@@ -117,13 +135,9 @@ class FeedStore:
             old_q = self._read(self.quality_path, parts)
             kept_q = None if old_q is None else old_q.join(stations, "station_id", "left_anti").drop(PART)
             new_q = q if kept_q is None else kept_q.unionByName(q)
-            _replace_partitions(new_q.withColumn(PART, bucket_of("station_id", self.buckets)), self.quality_path)
+            replace_partitions(new_q.withColumn(PART, bucket_of("station_id", self.buckets)), self.quality_path, parts)
         return touched.drop(PART)
 
-    def quality(self) -> DataFrame | None:
-        q = self._read(self.quality_path)
-        return None if q is None else q.drop(PART)
-
 
 def merge_after_cutoff(spark: SparkSession, raw: DataFrame, catalog: DataFrame, folder: str, cutoff,
                        with_gold: bool = True) -> FeedStore:

@@ -124,7 +124,7 @@ def save_bundle(spark: SparkSession, bundle: PipelineModel, prep: Preparation, p
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], float]:
     """The pipeline, its feature order and its threshold."""
-    pipeline = PipelineModel.load(f"{path}/pipeline")
+    pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     meta = spark.read.parquet(f"{path}/metadata").orderBy("position").collect()
     return pipeline, [r["feature"] for r in meta], float(meta[0]["threshold"])
 

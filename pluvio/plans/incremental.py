@@ -19,17 +19,14 @@ from pluvio.streaming import jobs as streams
 LATE_CUTOFF = "2026-06-01 00:00:00"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table `<root>/<name>.parquet` read as a file stream: the folder is
-    watched for files of that name, each new file being new input."""
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 64) -> DataFrame:
+    """The Parquet table `<root>/<name>.parquet`, one file or a folder of them, as a file
+    stream: each new file is new input."""
     prepare_session(spark)
     schema = read_table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(root.rstrip("/"))
-    )
+    # As a pattern the path may name a file; a plain path would have to be a folder.
+    path = f"{root.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _late_merge(spark: SparkSession, root: str, with_gold: bool) -> merge.FeedStore:
@@ -76,7 +73,7 @@ def stream_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     streams.feed_silver_stream(
         spark, table_stream(spark, root, "hourly_obs"), catalog(spark, root), folder, forecast_bundle=bundle
     )
-    return spark.read.parquet(f"{folder}/tables/forecasts").drop(merge.PART)
+    return merge.read_if_there(spark, f"{folder}/tables/forecasts").drop(merge.PART)
 
 
 def stream_payload_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Training and scoring jobs: split, preparation, the three fits, metrics, the bundle
 and forecasts.
 
-Fitted models are kept per Spark application and input folder, so the several
-reports drawn from one training run (leaderboard, importances, classification
-report) fit each model once.
+Each job is one training run: it writes the gold rows once, reads them back for every
+statistic, fit and score, and fits each model it needs once. Nothing is kept from run to
+run, so new rows always count.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,42 +20,36 @@ from pluvio.plans.layers import feed_gold
 MODEL_NAMES = {"lr": "Logistic Regression", "rf": "Random Forest", "gbt": "Boosted Trees"}
 
 
-@dataclass
 class Training:
-    split_gold: DataFrame
-    preparation: prep.Preparation
-    matrix: DataFrame
-    fitted: dict
-
+    """One run over stored gold: the split, its preparation and the models fitted so far."""
 
-_RUNS: dict[tuple[str, str], Training] = {}
+    def __init__(self, gold: DataFrame):
+        self.split_gold = prep.time_split(gold)
+        self.preparation = prep.fit_preparation(self.split_gold.where(F.col("split") == "train"))
+        self.matrix = prep.feature_matrix(self.split_gold, self.preparation)
+        self._fitted: dict = {}
 
+    def fitted(self, which: str):
+        if which not in self._fitted:
+            fit = {"lr": models.fit_logistic, "rf": models.fit_random_forest, "gbt": models.fit_boosted_trees}[which]
+            self._fitted[which] = fit(self.matrix.where(F.col("split") == "train"))
+        return self._fitted[which]
 
-def training(spark: SparkSession, root: str) -> Training:
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _RUNS:
-        split_gold = prep.time_split(feed_gold(spark, root))
-        preparation = prep.fit_preparation(split_gold.where(F.col("split") == "train"))
-        _RUNS[key] = Training(split_gold, preparation, prep.feature_matrix(split_gold, preparation), {})
-    return _RUNS[key]
+    def scored(self, which: str) -> DataFrame:
+        """The holdout rows scored by a model."""
+        column = "scaled" if which == "lr" else "features"
+        return models.score(self.fitted(which), self.matrix.where(F.col("split") == "test"), column)
 
 
-def fitted(spark: SparkSession, root: str, which: str):
-    t = training(spark, root)
-    if which not in t.fitted:
-        train = t.matrix.where(F.col("split") == "train")
-        fit = {"lr": models.fit_logistic, "rf": models.fit_random_forest, "gbt": models.fit_boosted_trees}[which]
-        t.fitted[which] = fit(train)
-    return t.fitted[which]
+def stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold built from the feed, written once and read back."""
+    path = f"{new_output_dir(spark, 'training')}/gold"
+    feed_gold(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def test_rows(spark: SparkSession, root: str) -> DataFrame:
-    return training(spark, root).matrix.where(F.col("split") == "test")
-
-
-def scored(spark: SparkSession, root: str, which: str) -> DataFrame:
-    column = "scaled" if which == "lr" else "features"
-    return models.score(fitted(spark, root, which), test_rows(spark, root), column)
+def training(spark: SparkSession, root: str) -> Training:
+    return Training(stored_gold(spark, root))
 
 
 # ---------------------------------------------------------------- preparation
@@ -85,8 +77,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return training(spark, root).matrix
 
 
-def _test_feature_values(spark: SparkSession, root: str) -> DataFrame:
-    t = training(spark, root)
+def _test_feature_values(t: Training) -> DataFrame:
     feats = t.preparation.features
     tests = t.matrix.where(F.col("split") == "test").select(
         "label", *[F.col("features")[i].alias(f) for i, f in enumerate(feats)]
@@ -97,7 +88,7 @@ def _test_feature_values(spark: SparkSession, root: str) -> DataFrame:
 def feature_auc(spark: SparkSession, root: str) -> DataFrame:
     """Holdout ROC-AUC of every median-filled feature used alone as the score."""
     t = training(spark, root)
-    auc = exact_auc(_test_feature_values(spark, root), ["feature"], "value", "label")
+    auc = exact_auc(_test_feature_values(t), ["feature"], "value", "label")
     names = spark.createDataFrame([(f,) for f in t.preparation.features], "feature string")
     return names.join(auc, "feature", "left")
 
@@ -106,7 +97,7 @@ def approx_feature_auc(spark: SparkSession, root: str, buckets: int = 2000) -> D
     """Feature AUCs over values grouped into approximate-quantile buckets: ties inside
     a bucket count one half, so no per-value ranking is needed."""
     t = training(spark, root)
-    vals = _test_feature_values(spark, root)
+    vals = _test_feature_values(t)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = vals.groupBy("feature").agg(F.percentile_approx("value", probs, 10 * buckets).alias("b"))
     # One row per feature.
@@ -121,34 +112,38 @@ def approx_feature_auc(spark: SparkSession, root: str, buckets: int = 2000) -> D
 # ---------------------------------------------------------------- models
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     t = training(spark, root)
-    return models.logistic_coefficients(spark, fitted(spark, root, "lr"), t.preparation.features)
+    return models.logistic_coefficients(spark, t.fitted("lr"), t.preparation.features)
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    return scored(spark, root, "rf")
+    return training(spark, root).scored("rf")
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    return scored(spark, root, "gbt")
+    return training(spark, root).scored("gbt")
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return _leaderboard(training(spark, root))
+
+
+def _leaderboard(t: Training) -> DataFrame:
     all_scores = None
     for key, name in MODEL_NAMES.items():
-        s = scored(spark, root, key).select(F.lit(name).alias("model"), "label", "probability")
+        s = t.scored(key).select(F.lit(name).alias("model"), "label", "probability")
         all_scores = s if all_scores is None else all_scores.unionByName(s)
     return metrics.leaderboard(all_scores)
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.classification_report(scored(spark, root, "gbt"))
+    return metrics.classification_report(training(spark, root).scored("gbt"))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     t = training(spark, root)
     return models.importances(
         spark,
-        {MODEL_NAMES["gbt"]: fitted(spark, root, "gbt"), MODEL_NAMES["rf"]: fitted(spark, root, "rf")},
+        {MODEL_NAMES["gbt"]: t.fitted("gbt"), MODEL_NAMES["rf"]: t.fitted("rf")},
         t.preparation.features,
     )
 
@@ -159,18 +154,21 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- bundle and forecasts
-def write_bundle(spark: SparkSession, root: str, path: str) -> None:
-    t = training(spark, root)
-    bundle = models.bundle_pipeline(t.preparation, fitted(spark, root, "rf"))
+def _save_bundle(spark: SparkSession, t: Training, path: str):
+    bundle = models.bundle_pipeline(t.preparation, t.fitted("rf"))
     models.save_bundle(spark, bundle, t.preparation, path)
+    return bundle
+
+
+def write_bundle(spark: SparkSession, root: str, path: str) -> None:
+    _save_bundle(spark, training(spark, root), path)
 
 
 def model_bundle_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the holdout before saving and after loading the bundle in a new session."""
     t = training(spark, root)
     path = f"{new_output_dir(spark, 'bundle')}/forest"
-    bundle = models.bundle_pipeline(t.preparation, fitted(spark, root, "rf"))
-    models.save_bundle(spark, bundle, t.preparation, path)
+    bundle = _save_bundle(spark, t, path)
     tests = t.split_gold.where(F.col("split") == "test")
     saved = models.bundle_probability(bundle, tests).select(
         "station_id", "date", F.col("rain_probability").alias("probability_saved")
@@ -183,40 +181,46 @@ def model_bundle_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return saved.join(loaded, ["station_id", "date"], "inner")
 
 
-def _bundle(spark: SparkSession, root: str):
-    path = f"{new_output_dir(spark, 'bundle')}/forest"
-    write_bundle(spark, root, path)
-    return models.load_bundle(spark, path)
-
-
 def forecast_lookup(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_lookup(read_table(spark, root, "forecast_requests"), feed_gold(spark, root))
 
 
-def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecasts for the resolved requests, scored with the saved forest bundle."""
-    gold = feed_gold(spark, root)
-    found = forecast.forecast_lookup(read_table(spark, root, "forecast_requests"), gold).where(
-        F.col("status") == "ok"
-    )
+def forecast_requests(requests: DataFrame, gold: DataFrame, bundle: str) -> DataFrame:
+    """Forecasts for the resolved requests from a gold table and a saved bundle's path."""
+    found = forecast.forecast_lookup(requests, gold).where(F.col("status") == "ok")
     rows = found.select("request_id", "station_id", "date").join(gold, ["station_id", "date"], "inner")
-    pipeline, _, threshold = _bundle(spark, root)
+    pipeline, _, threshold = models.load_bundle(gold.sparkSession, bundle)
     return models.forecast_rows(models.bundle_probability(pipeline, rows), threshold, keys=("request_id",))
 
 
+def forecast_latest(gold: DataFrame, bundle: str) -> DataFrame:
+    """Forecast of every station in a gold table from its newest row and a saved bundle."""
+    pipeline, _, threshold = models.load_bundle(gold.sparkSession, bundle)
+    return models.forecast_rows(models.bundle_probability(pipeline, feat.latest_observation(gold)), threshold)
+
+
+def _gold_and_bundle(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    gold, path = stored_gold(spark, root), f"{new_output_dir(spark, 'bundle')}/forest"
+    _save_bundle(spark, Training(gold), path)
+    return gold, path
+
+
+def batch_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save a bundle, then forecast the table of requests with it."""
+    return forecast_requests(read_table(spark, root, "forecast_requests"), *_gold_and_bundle(spark, root))
+
+
 def forecast_all_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast of every station from its newest gold row."""
-    pipeline, _, threshold = _bundle(spark, root)
-    latest = feat.latest_observation(feed_gold(spark, root))
-    return models.forecast_rows(models.bundle_probability(pipeline, latest), threshold)
+    """Train and save a bundle, then forecast every station with it."""
+    return forecast_latest(*_gold_and_bundle(spark, root))
 
 
 def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     """Leaderboard with train and test row counts; the forest bundle is always written."""
     t = training(spark, root)
-    write_bundle(spark, root, f"{new_output_dir(spark, 'bundle')}/forest")
+    _save_bundle(spark, t, f"{new_output_dir(spark, 'bundle')}/forest")
     counts = {r["split"]: r["count"] for r in t.split_gold.groupBy("split").count().collect()}
-    return model_leaderboard(spark, root).select(
+    return _leaderboard(t).select(
         "model", "auc", "f1",
         F.lit(counts.get("train", 0)).cast("long").alias("train_rows"),
         F.lit(counts.get("test", 0)).cast("long").alias("test_rows"),

@@ -74,15 +74,10 @@ GOLD_SCHEMA = StructType(
     + [StructField(c, _D) for c in GOLD_FEATURE_COLUMNS[2:]]
 )
 
+#: The landed feed: raw cells stay text.
 HOURLY_FEED_SCHEMA = StructType(
-    [
-        StructField("station_id", StringType()),
-        StructField("date", DateType()),
-        StructField("hour", IntegerType()),
-        StructField("source_file", StringType()),
-        StructField("ingested_at", TimestampType()),
-    ]
-    + [StructField(c, _D) for c in FEED_MEASURES]
+    [StructField(c, StringType()) for c in ["station_id", "source_file", "obs_date", "obs_hour", *FEED_MEASURES]]
+    + [StructField("ingested_at", TimestampType())]
 )
 
 CATALOG_SCHEMA = StructType(

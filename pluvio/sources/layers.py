@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructType
 
-CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -88,7 +89,7 @@ def write_layer(df: DataFrame, path: str, with_csv: bool = True) -> None:
     """Write a layer as Parquet and, by default, its CSV twin beside it (`<path>_csv`)."""
     write_parquet(df, path)
     if with_csv:
-        write_locale_csv(df, f"{path.rstrip('/')}_csv")
+        write_locale_csv(df.sparkSession.read.schema(df.schema).parquet(path), f"{path.rstrip('/')}_csv")
 
 
 def register_table(

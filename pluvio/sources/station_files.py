@@ -52,9 +52,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     """(path, lines): content decoded as Latin-1, split at LF, a CR before each LF
     dropped; a final line break adds no line."""
     text = F.decode(F.col("content"), "ISO-8859-1")
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     lines = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.transform(F.split(body, "\n"), lambda ln: F.regexp_replace(ln, "\r$", ""))
+        F.transform(F.split(body, "\n"), lambda ln: F.regexp_replace(ln, r"\r\z", ""))
     )
     return files.select("path", lines.alias("lines"))
 

@@ -58,20 +58,16 @@ def refresh_forecasts(spark: SparkSession, store: merge.FeedStore, touched: Data
     """Re-score the newest gold row of every touched station; one row per station."""
     pipeline, _, threshold = models.load_bundle(spark, bundle)
     stations = touched.select("station_id").distinct().withColumn(merge.PART, merge.bucket_of("station_id"))
-    parts = stations.select(merge.PART).distinct()
-    gold = store.gold()
-    latest = features.latest_observation(gold.join(stations.select("station_id"), "station_id", "left_semi"))
-    fresh = models.forecast_rows(models.bundle_probability(pipeline, latest), threshold).select(
+    parts = [r[merge.PART] for r in stations.select(merge.PART).distinct().collect()]
+    latest = features.latest_observation(store.gold().join(stations.select("station_id"), "station_id", "left_semi"))
+    new = models.forecast_rows(models.bundle_probability(pipeline, latest), threshold).select(
         "station_id", "date", "probability", "will_rain", "status"
     )
-    old = None
-    try:
-        old = spark.read.parquet(path).join(F.broadcast(parts), merge.PART, "left_semi")
-    except Exception:
-        old = None
-    kept = None if old is None else old.join(stations.select("station_id"), "station_id", "left_anti").drop(merge.PART)
-    new = fresh if kept is None else kept.unionByName(fresh)
-    merge._replace_partitions(new.withColumn(merge.PART, merge.bucket_of("station_id")), path)
+    old = merge.read_if_there(spark, path)
+    if old is not None:
+        old = old.where(F.col(merge.PART).isin(parts)).drop(merge.PART)
+        new = old.join(stations.select("station_id"), "station_id", "left_anti").unionByName(new)
+    merge.replace_partitions(new.withColumn(merge.PART, merge.bucket_of("station_id")), path, parts)
 
 
 def payload_landing_stream(spark: SparkSession, payload_stream: DataFrame, folder: str) -> tuple[str, str]:
