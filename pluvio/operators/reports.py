@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.cells import exact_sum, format_period
@@ -137,6 +137,21 @@ def ordered_preview(gold: DataFrame, n: int = 5) -> DataFrame:
     return gold.orderBy("station_id", "date").limit(n)
 
 
+def station_daily_anomalies(silver: DataFrame) -> DataFrame:
+    """How far each station-day departs from the station's mean for that ISO week number.
+
+    Every year's days count alike, the day itself included.
+    """
+    week = Window.partitionBy("station_id", F.weekofyear("date"))
+    columns = ["station_id", "date"]
+    for name, value in (("temp", F.col("temp_avg")), ("pressure", F.col("pressure_avg"))):
+        normal = F.avg(value).over(week)
+        columns += [
+            value, normal.alias(f"{name}_normal"), (value - normal).alias(f"{name}_anomaly"), F.count(value).over(week).alias(f"{name}_days"),
+        ]
+    return silver.select(*columns)
+
+
 def density_by_class(gold: DataFrame, x: str = "pressure_change_24h", label: str = "rain_tomorrow",
                      points: int = 200) -> DataFrame:
     """Gaussian kernel density of `x` per class on a grid of `points` values.

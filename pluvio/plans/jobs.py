@@ -37,6 +37,17 @@ def feed_duplicate_hours(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_duplicate_hours(read_table(spark, root, "hourly_obs"))
 
 
+def feed_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and month, how late feed rows land."""
+    prepare_session(spark)
+    return feed.feed_latency_profile(read_table(spark, root, "hourly_obs"))
+
+
+def station_daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day, the departure from the station's norm for the calendar week."""
+    return reports.station_daily_anomalies(feed_silver(spark, root))
+
+
 def station_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per station share of missing hourly measures and the 30 percent gate."""
     return feed.station_quality_gate(feed_hourly(spark, root))

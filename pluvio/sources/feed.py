@@ -10,7 +10,7 @@ duplicates map-side before the shuffle instead of sorting every delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.cells import cell_class, clean_numeric, parse_number, parse_obs_date, parse_obs_hour
@@ -255,3 +255,23 @@ SELECT station_id, COUNT(*) AS hours,
        missing_cells / (8.0 * COUNT(*)) <= 0.30 AS passes
 FROM current_hourly GROUP BY station_id
 """
+
+
+def feed_latency_profile(raw: DataFrame) -> DataFrame:
+    """Per station and month, how many hours after their observation hour rows landed.
+
+    Every delivery counts. Percentiles are values that occur: the smallest latency that at
+    least that share of the group's rows do not exceed. Latencies are counted by value
+    first, so a station with very many rows meets in no single task before it is small.
+    """
+    rows = keyed_feed(raw).where(F.col("hour").between(0, 23))
+    observed = F.unix_micros(F.col("date").cast("timestamp")) + F.col("hour").cast("long") * 3_600_000_000
+    latency = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - observed) / F.lit(3.6e9)
+    month = F.trunc("date", "month").alias("month")
+    counted = rows.groupBy("station_id", month, latency.alias("hours")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("station_id", "month")
+    ranked = counted.withColumn("up_to", F.sum("n").over(group.orderBy("hours"))).withColumn("rows", F.sum("n").over(group))
+    shares = [
+        F.min(F.when(100 * F.col("up_to") >= p * F.col("rows"), F.col("hours"))).alias(f"p{p}_hours") for p in (50, 90, 99)
+    ]
+    return ranked.groupBy("station_id", "month").agg(F.sum("n").alias("rows"), *shares, F.max("hours").alias("max_hours"))

@@ -3,13 +3,23 @@ saved bundle scores exactly like the fitted forest."""
 
 from __future__ import annotations
 
+import functools
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from pluvio.plans import training
 
 
+@pytest.fixture(autouse=True, scope="module")
+def one_run():
+    """The reports on one folder share a training run here, so each model is fitted once."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "training", functools.cache(training.training))
+        yield
+
+
 def test_models_find_signal_and_bundle_round_trips(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     board = {r.model: r for r in training.model_leaderboard(spark, root).collect()}

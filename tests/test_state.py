@@ -14,6 +14,8 @@ from pluvio.config import read_table
 from pluvio.functions.cells import exact_sum
 from pluvio.operators import merge
 from pluvio.plans import incremental, jobs, training
+from pluvio.schemas import FEED_MEASURES
+from pluvio.sources.feed import feed_latency_profile
 from tests.helpers import assert_same_rows
 
 
@@ -73,3 +75,19 @@ def test_new_rows_change_the_next_training_run(spark, data_dir, scratch_dir):
 def test_one_extreme_cell_does_not_stop_a_sum(spark):
     values = spark.createDataFrame([(0.1,)] * 10 + [(1e25,)], "v double")
     assert values.agg(exact_sum("v")).first()[0] == 1.0
+
+
+def test_latency_percentiles_are_values_that_occur(spark):
+    # Made-up deliveries one to ten hours late, and one with no valid date.
+    rows = [("A", "2024/03/05", "0100 UTC", f"2024-03-05 {1 + h:02d}:00:00") for h in range(1, 11)] + [("A", "", "0100", "2024-03-05 02:00:00")]
+    raw = spark.createDataFrame(rows, "station_id string, obs_date string, obs_hour string, landed string")
+    for name in ("source_file", *FEED_MEASURES):
+        raw = raw.withColumn(name, F.lit("x"))
+    got = feed_latency_profile(raw.withColumn("ingested_at", F.col("landed").cast("timestamp"))).collect()
+    assert [tuple(r)[2:] for r in got] == [(10, 5.0, 9.0, 10.0, 10.0)]
+
+
+def test_anomalies_of_a_week_sum_to_zero(spark, data_dir):
+    got = jobs.station_daily_anomalies(spark, f"{data_dir}/sf0.001")
+    sums = got.groupBy("station_id", F.weekofyear("date")).agg(F.sum("temp_anomaly").alias("t"), F.count("temp_avg").alias("n"), F.max("temp_days").alias("days"))
+    assert sums.where("abs(t) > 1e-6 OR n <> days").count() == 0
