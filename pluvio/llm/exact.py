@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pluvio.llm.wordhash import mix
 
 #: Distinct digests that share a filter, on average.
-BUCKET_SIZE = 50_000
+BUCKET_SIZE = 5_000
 
 
 def normalised(text: str | Column) -> Column:
