@@ -8,9 +8,9 @@ similarity are computed:
    candidates. Rarity comes from a count table of fixed size over all documents.
 2. Candidates are multiplied block by block of n-grams and their overlaps added up. Pairs
    whose sizes alone rule them out are never multiplied.
-3. Only connections matter, so a column's documents first meet a few pivots each. Then only
-   members of different groups that share a column still meet. No link between groups is
-   lost, and a large group never meets itself in full.
+3. Only connections matter, so a column's documents first meet one of them, its pivot. Then only
+   members of different groups still meet, in the columns they share and where their sizes
+   allow a link. No link between groups is lost, and a large group never meets itself.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from pluvio.llm.wordhash import mix, per_text, run_hashes, slices, text_bytes, w
 N, PERCENT = 5, 80
 #: Slots of the table that counts n-grams, and the parts it is summed in.
 COUNTERS, PARTS = 1 << 22, 64
-#: Documents of a column that all its others are compared with first.
-PIVOTS = 4
 #: N-grams of a document that are multiplied at a time, about.
 BLOCK = 50_000
 
@@ -197,37 +195,36 @@ def _ordered(pairs: DataFrame, one: str, other: str, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Every member of a column with each of the column's pivots.
+    """Every member of a column with the column's pivot.
 
-    Pivots are members with few n-grams of their own: those resemble most others.
+    The pivot is a member with few n-grams of its own: those resemble most others.
     """
     near = F.floor(F.log2(F.col("member.place") + 1))
-    pivots = [F.min_by("member", F.struct(near, F.xxhash64(F.lit(n), F.col("member.id")))) for n in range(PIVOTS)]
-    heads = members.groupBy("gram").agg(F.array_distinct(F.array(*pivots)).alias("pivots"))
-    return _ordered(members.join(heads, "gram").select("member", F.explode("pivots").alias("pivot")), "member", "pivot", percent)
+    heads = members.groupBy("gram").agg(F.min_by("member", F.struct(near, F.xxhash64("member.id"))).alias("pivot"))
+    return _ordered(members.join(heads, "gram"), "member", "pivot", percent)
 
 
 def _remaining_pairs(members: DataFrame, found: DataFrame, done: DataFrame, percent: int) -> DataFrame:
-    """Pairs still to be compared: members of different groups that share a column."""
-    rows = members.join(found, F.col("member.id") == F.col("id"), "left").select(
-        "gram", "member", F.coalesce("component", "member.id").alias("group")
+    """Pairs still to be compared: members of different groups that share a column.
+
+    In each column only the members outside its largest group meet the others. The first
+    n-gram that two sets share is a column of both, and the places there bound their overlap.
+    """
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("many"))
+    rows = members.join(found.join(sizes, "component"), F.col("member.id") == F.col("id"), "left").select(
+        "gram", "member", F.struct(F.coalesce("many", F.lit(1)).alias("many"), F.coalesce("component", "member.id").alias("id")).alias("group")
     )
-    groups = rows.select("gram", "group").distinct()
-    several = groups.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    groups = groups.join(several.select("gram"), "gram", "left_semi")
-    meeting = (
-        groups.withColumnRenamed("group", "group_a")
-        .join(groups.withColumnRenamed("group", "group_b"), "gram")
-        .where("group_a < group_b")
-        .select("group_a", "group_b")
-        .distinct()
+    several = rows.groupBy("gram").agg(
+        F.min("group").alias("least_group"), F.max("group").alias("main"), F.min("member.size").alias("least_size")
     )
-    # The least place stands for the rarest n-gram that a member shares with any other.
-    inside = rows.groupBy("group", "member.id").agg(F.min("member").alias("member"))
-    pairs = meeting.join(inside.select(F.col("group").alias("group_a"), F.col("member").alias("one")), "group_a").join(
-        inside.select(F.col("group").alias("group_b"), F.col("member").alias("other")), "group_b"
+    member = F.col("member")
+    rows = rows.join(several.where("least_group < main"), "gram").where(
+        (100 + percent) * (member.size - member.place) >= percent * (member.size + F.col("least_size"))
     )
-    return _ordered(pairs, "one", "other", percent).join(done.select("a", "b"), ["a", "b"], "left_anti")
+    outside = rows.where("group < main").select(F.col("gram").alias("column"), F.col("member").alias("one"), F.col("group").alias("group_one"))
+    meets = (F.col("column") == F.col("gram")) & (F.col("group_one") < F.col("group"))
+    pairs = outside.join(rows, meets & _can_link(F.col("one"), member, percent)).select("one", "member")
+    return _ordered(pairs, "one", "member", percent).join(done.select("a", "b"), ["a", "b"], "left_anti")
 
 
 def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
