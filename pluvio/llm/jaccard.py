@@ -173,10 +173,8 @@ def links(docs: DataFrame, pairs: DataFrame, blocks: int, percent: int = PERCENT
 
     A pair's overlap is the sum of its overlaps in each block of n-grams.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = set_blocks(docs, ids, blocks)
-    left = sets.select(F.col("id").alias("a"), "block", F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("id").alias("b"), "block", F.col("grams").alias("grams_b"))
+    left = set_blocks(docs, pairs.select(F.col("a").alias("id")), blocks).toDF("a", "block", "grams_a")
+    right = set_blocks(docs, pairs.select(F.col("b").alias("id")), blocks).toDF("b", "block", "grams_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     overlaps = pairs.join(left, "a").join(right, ["b", "block"]).select("a", "b", "size_a", "size_b", shared.alias("shared"))
     if blocks > 1:
