@@ -190,6 +190,23 @@ def test_recurring_lines_go_and_copied_documents_stay(spark, nothing):
     assert lines.drop_recurring_lines(nothing).count() == 0
 
 
+def test_boilerplate_blocks_go_and_edited_copies_stay(spark):
+    # Invented pages: a header block between blank lines, a two-line footer, and a letter with edits.
+    block, footer = ["", prose(9), prose(8), prose(7), ""], [prose(6), prose(5)]
+    bodies = [[prose(12), prose(14)] for _ in range(30)]
+    letter = [prose(80).split(" ") for _ in range(3)]
+    letters = []
+    for i in range(60):
+        edited = [list(line) for line in letter]
+        edited[i % 3][RNG.randrange(80)] = f"edited{i}"
+        letters.append("\n".join(map(" ".join, edited)))
+    pages = ["\n".join([*block, *body, *footer]) for body in bodies]
+    rows = [(i, t, None, None) for i, t in enumerate([*pages, *letters])]
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(30)] == ["\n".join(["", "", *body]) for body in bodies]
+    assert [got[30 + i] for i in range(60)] == letters
+
+
 def test_maximal_conversations(spark):
     # Made-up chat logs: 2 continues 1, 4 repeats 2, 5 starts otherwise, 6 has odd rows.
     log = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hey", "hello"], 6: [None, "<|im_end|>"]}
