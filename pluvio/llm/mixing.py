@@ -3,7 +3,9 @@
 Each source gets a mean repetition rate: its target share of the characters over its
 present share. A document's count is drawn by inverting the Poisson distribution of
 that mean at a number hashed from its id, so a rerun or a recomputed task draws the
-same counts. Documents are exploded by their counts and shuffled globally.
+same counts. A large mean is split into equal parts whose counts are drawn independently
+and added up, which has the same distribution. Documents are exploded by their counts and
+shuffled globally.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 
 #: Most sources whose rates are broadcast; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
-#: Largest mean repetition rate; beyond it a source is too small for its weight.
-MAX_RATE = 500.0
+#: Largest mean drawn at once: exp(-mean) must not vanish.
+MAX_MEAN = 500.0
+#: Copies of a document listed at a time.
+LISTED = 10_000
 
 
 def _uniform(*parts: Column) -> Column:
@@ -26,8 +30,8 @@ def _uniform(*parts: Column) -> Column:
     return (bits.cast("double") + 0.5) / F.lit(float(2**53))
 
 
-def _poisson_count(rate: Column, u: Column) -> Column:
-    """The smallest k whose cumulative Poisson probability reaches u."""
+def _poisson_part(rate: Column, u: Column) -> Column:
+    """The smallest k whose cumulative Poisson probability reaches u, for a rate up to MAX_MEAN."""
     terms = F.sequence(F.lit(1), F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int"))
     start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("cdf"), F.lit(0).alias("k"))
 
@@ -40,6 +44,17 @@ def _poisson_count(rate: Column, u: Column) -> Column:
     return F.when(F.exp(-rate) >= u, F.lit(0)).otherwise(F.aggregate(terms, start, step, lambda s: s.k))
 
 
+def _poisson_count(rate: Column, *seeds: Column) -> Column:
+    """A Poisson count of any mean, drawn from hashes of the seeds."""
+    parts = F.greatest(F.ceil(rate / MAX_MEAN), F.lit(1)).cast("int")
+
+    def add(total: Column, part: Column) -> Column:
+        return total + _poisson_part(rate / parts, _uniform(*seeds, part))
+
+    several = F.aggregate(F.sequence(F.lit(1), parts), F.lit(0).cast("long"), add)
+    return F.when(rate <= MAX_MEAN, _poisson_part(rate, _uniform(*seeds)).cast("long")).otherwise(several)
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, size: str = "text") -> DataFrame:
     """Per source, its characters and the mean number of times its documents appear.
 
@@ -64,7 +79,7 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     return sources.join(F.broadcast(totals)).select(  # totals is one row
         "mix_source",
         "mix_chars",
-        F.when(F.col("mix_target") > 0, F.least(rate, F.lit(MAX_RATE))).otherwise(0.0).alias("mix_rate"),
+        F.when(F.col("mix_target") > 0, rate).otherwise(0.0).alias("mix_rate"),
     )
 
 
@@ -81,11 +96,14 @@ def mix_sources(
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     rated = docs.join(rates, docs["source"].eqNullSafe(rates["mix_source"]))
-    n = _poisson_count(F.col("mix_rate"), _uniform(F.lit(seed), docs["doc_id"]))
+    n = _poisson_count(F.col("mix_rate"), F.lit(seed), docs["doc_id"])
     counted = rated.select(*[docs[c] for c in docs.columns], n.alias("mix_n")).where("mix_n > 0")
-    copies = counted.withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_n") - 1)))
+    last = F.col("mix_n") - 1
+    runs = counted.withColumn("mix_run", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(LISTED).cast("long"))))
+    run = F.sequence("mix_run", F.least(last, F.col("mix_run") + (LISTED - 1)))
+    copies = runs.withColumn("mix_copy", F.explode(run.cast("array<int>")))
     place = F.xxhash64(F.lit(seed + 1), docs["doc_id"], F.col("mix_copy"))
     mixed = copies.withColumn("mix_place", place).repartition("mix_place").sortWithinPartitions("mix_place")
     if copy_column:
         mixed = mixed.withColumn(copy_column, F.col("mix_copy"))
-    return mixed.drop("mix_n", "mix_place", "mix_copy")
+    return mixed.drop("mix_n", "mix_run", "mix_place", "mix_copy")

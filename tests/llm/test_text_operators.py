@@ -229,6 +229,14 @@ def test_mixing_meets_its_target_rates(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_small_sources_meet_their_share(spark):
+    rows = [(0, "y" * 10, "small", None), *[(i, "x" * 40_000, "big", None) for i in range(1, 11)]]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"small": 1, "big": 1}, seed=4)
+    copies = sorted(r.copy for r in mixed.where("source = 'small'").select("copy").collect())
+    assert abs(len(copies) - 20_000) < 700  # five standard deviations
+    assert copies == list(range(len(copies)))
+
+
 def test_queries_return_every_document(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     n = spark.read.parquet(f"{root}/documents.parquet").count()
