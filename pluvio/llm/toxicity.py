@@ -3,8 +3,11 @@
 The chain predicts its categories one after the other, and each later model also sees
 the probabilities of the earlier ones. While training, those probabilities come from
 models that did not see the row (out-of-fold), so that a later model learns how far to
-trust them. The features are the opening bytes of a text's words: an insult and its
-inflected forms share them, in any language.
+trust them. The features are the shorter and longer openings of a text's words: an insult
+and its inflected forms share them, in any language, and the longer ones tell it from clean
+words. They count by how often they occur for the text's length, and texts are judged
+passage by passage: a long text does not become toxic by a few chance matches, nor does a
+toxic passage vanish in it.
 """
 
 from __future__ import annotations
@@ -24,47 +27,73 @@ from pluvio.llm.wordhash import mix, slices, text_bytes, word_bounds
 MAX_ROWS = 12_000
 FOLDS = 3
 #: Opening bytes of a word that make a feature each, and the bits of a feature's number.
-OPENINGS, BITS = (4, 5), 18
+OPENINGS, BITS = (4, 5, 6, 7, 8, 10, 12), 20
+#: Words of a text among which one occurrence of a feature counts in full; in longer texts it counts less.
+PASSAGE = 100
+#: Words in the passages that a text is judged by.
+JUDGED = 200
 #: Features a model may use, and how far their shares in the two classes must differ (z-score).
 MAX_FEATURES, LEAST_Z = 150, 4.0
 RIDGE = 1.0
-THRESHOLD = 0.2
+#: Chosen on held-out labels by language and length.
+THRESHOLD = 0.5
+#: Features of some texts: their numbers, the text each belongs to, and its weight there.
+Features = tuple[np.ndarray, np.ndarray, np.ndarray]
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features of every word of a batch, and the text each belongs to."""
+def passage_starts(first: np.ndarray, most: int = JUDGED) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts, given by their first words, into passages: their first words, and each text's first passage."""
+    parts = np.maximum(1, -(-np.diff(first) // most))
+    heads = np.cumsum(parts) - parts
+    step = np.arange(parts.sum()) - np.repeat(heads, parts)
+    return np.r_[np.repeat(first[:-1], parts) + most * step, first[-1]], heads
+
+
+def word_features(texts: pa.Array, by_passage: bool = False) -> Features:
+    """The features of every word of a batch, the text (or passage) each belongs to, and its weight there."""
     raw, at = text_bytes(texts)
     starts, ends, first = word_bounds(raw, at)
-    doc = np.repeat(np.arange(len(at) - 1), np.diff(first))
-    opening, found = np.zeros(len(starts), dtype=np.uint64), []
+    if by_passage:
+        first = passage_starts(first)[0]
+    counts = np.diff(first)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    weight = np.minimum(1, PASSAGE / np.maximum(counts, 1))
+    opening, features, docs = np.zeros(len(starts), dtype=np.uint64), [], []
+    there = np.arange(len(starts))
     for k in range(max(OPENINGS)):
-        there = np.flatnonzero(starts + k < ends)
-        opening[there] = (opening[there] << np.uint64(8)) | _LOWER[raw[starts[there] + k]]
+        there = there[starts[there] + k < ends[there]]
+        opening[there] = opening[there] * _BASE + _LOWER[raw[starts[there] + k]]
         if k + 1 in OPENINGS:
-            found.append((mix(opening + np.uint64((k + 1) << 56)) >> np.uint64(64 - BITS)).astype(np.int32))
-    return np.concatenate(found), np.tile(doc, len(OPENINGS))
+            features.append((mix(opening[there] + np.uint64((k + 1) << 56)) >> np.uint64(64 - BITS)).astype(np.int32))
+            docs.append(doc[there])
+    features, docs = np.concatenate(features), np.concatenate(docs)
+    return features, docs, weight[docs]
 
 
-def _distinct_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As word_features, each feature once per text."""
-    parts = []
+def _summed_features(texts: pa.Array) -> Features:
+    """As word_features, each feature once per text with its whole weight, 1 at most."""
+    keys, weights = [np.zeros(0, np.int64)], [np.zeros(0)]
     for i, some in slices(texts):
-        features, doc = word_features(some)
-        parts.append(np.unique((doc.astype(np.int64) + i) << BITS | features))
-    seen = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return seen & ((1 << BITS) - 1), seen >> BITS
+        features, doc, weight = word_features(some)
+        key, place = np.unique((doc.astype(np.int64) + i) << BITS | features, return_inverse=True)
+        keys.append(key)
+        weights.append(np.minimum(1, np.bincount(place, weights=weight, minlength=len(key))))
+    seen = np.concatenate(keys)
+    return seen & ((1 << BITS) - 1), seen >> BITS, np.concatenate(weights)
 
 
-def _presence(features: np.ndarray, doc: np.ndarray, n: int, used: np.ndarray) -> np.ndarray:
-    """A row for each text and a column for each used feature: 1 where it occurs."""
+def _table(found: Features, n: int, used: np.ndarray) -> np.ndarray:
+    """A row for each text and a column for each used feature: its weight there, 1 at most."""
+    features, doc, weight = found
     column = np.full(1 << BITS, -1, dtype=np.int32)
     column[used] = np.arange(len(used))
     at = column[features]
-    out = np.zeros((n, len(used)))
-    out[doc[at >= 0], at[at >= 0]] = 1.0
-    return out
+    there = at >= 0
+    cells = doc[there] * len(used) + at[there]
+    return np.minimum(1, np.bincount(cells, weights=weight[there], minlength=n * len(used))).reshape(n, len(used))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,16 +103,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class LinearModel:
     """Ridge logistic regression on the features that tell the classes apart best."""
 
-    def __init__(self, features: np.ndarray, doc: np.ndarray, earlier: np.ndarray, label: np.ndarray):
+    def __init__(self, found: Features, earlier: np.ndarray, label: np.ndarray):
+        features, doc, weight = found
         n, size = len(label), 1 << BITS
         yes, no = max(label.sum(), 1), max(n - label.sum(), 1)
-        with_yes = np.bincount(features, weights=label[doc], minlength=size)
-        with_all = np.bincount(features, minlength=size)
+        with_yes = np.bincount(features, weights=label[doc] * weight, minlength=size)
+        with_all = np.bincount(features, weights=weight, minlength=size)
         share = (with_all + 1) / (n + 2)
         z = np.abs(with_yes / yes - (with_all - with_yes) / no) / np.sqrt(share * (1 - share) * (1 / yes + 1 / no))
         best = np.argsort(-z, kind="stable")[:MAX_FEATURES]
         self.used = np.sort(best[z[best] >= LEAST_Z])
-        x = self._inputs(features, doc, earlier)
+        x = self._inputs(found, earlier)
         self.weights = np.zeros(x.shape[1])
         ridge = np.full(x.shape[1], RIDGE)
         ridge[0] = 1e-6
@@ -96,18 +126,19 @@ class LinearModel:
             if np.abs(step).max() < 1e-4:
                 break
 
-    def _inputs(self, features: np.ndarray, doc: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def _inputs(self, found: Features, earlier: np.ndarray) -> np.ndarray:
         n = len(earlier)
-        return np.hstack([np.ones((n, 1)), earlier, _presence(features, doc, n, self.used)])
+        return np.hstack([np.ones((n, 1)), earlier, _table(found, n, self.used)])
 
-    def predict(self, features: np.ndarray, doc: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return _sigmoid(self._inputs(features, doc, earlier) @ self.weights)
+    def predict(self, found: Features, earlier: np.ndarray) -> np.ndarray:
+        return _sigmoid(self._inputs(found, earlier) @ self.weights)
 
 
-def _subset(features: np.ndarray, doc: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _subset(found: Features, keep: np.ndarray) -> Features:
+    features, doc, weight = found
     place = np.cumsum(keep) - 1
     chosen = keep[doc]
-    return features[chosen], place[doc[chosen]]
+    return features[chosen], place[doc[chosen]], weight[chosen]
 
 
 class ToxicityChain:
@@ -115,11 +146,11 @@ class ToxicityChain:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, fold: np.ndarray):
         """`labels` has a column per category, NaN where a row has no label for it."""
-        features, doc = _distinct_features(texts)
+        found = _summed_features(texts)
 
         def fit(keep: np.ndarray, label: np.ndarray, earlier: np.ndarray) -> LinearModel:
             keep = keep & ~np.isnan(label)
-            return LinearModel(*_subset(features, doc, keep), earlier[keep], label[keep])
+            return LinearModel(_subset(found, keep), earlier[keep], label[keep])
 
         earlier, self.models = np.zeros((len(fold), 0)), []
         for label in labels.T:
@@ -128,16 +159,26 @@ class ToxicityChain:
                 unseen = np.zeros(len(fold))
                 for k in np.unique(fold):
                     own = fold == k
-                    unseen[own] = fit(~own, label, earlier).predict(*_subset(features, doc, own), earlier[own])
+                    unseen[own] = fit(~own, label, earlier).predict(_subset(found, own), earlier[own])
                 earlier = np.column_stack([earlier, unseen])
 
+    def _chained(self, found: Features, n: int) -> np.ndarray:
+        out = np.zeros((n, 0))
+        for model in self.models:
+            out = np.column_stack([out, model.predict(found, out)])
+        return out
+
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text and a column for each category."""
+        """A row for each text and a column for each category.
+
+        The last category counts where it is most likely: a text has that of its worst passage.
+        """
         parts = []
         for _, some in slices(texts):
-            (features, doc), out = word_features(some), np.zeros((len(some), 0))
-            for model in self.models:
-                out = np.column_stack([out, model.predict(features, doc, out)])
+            out = self._chained(word_features(some), len(some))
+            bounds, heads = passage_starts(word_bounds(*text_bytes(some))[2])
+            passages = self._chained(word_features(some, by_passage=True), len(bounds) - 1)
+            out[:, -1] = np.maximum.reduceat(passages[:, -1], heads)
             parts.append(out)
         return np.concatenate(parts) if parts else np.zeros((0, len(self.models)))
 

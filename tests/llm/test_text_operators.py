@@ -176,6 +176,19 @@ def test_toxicity_on_held_out_rows():
     assert chain.predict(pa.array([None, ""], pa.string())).shape == (2, 2)
 
 
+def test_long_clean_texts_are_not_toxic():
+    # Made-up insults: "grobian" marks the toxic texts, and some clean texts have the clean word "grobiger".
+    def made(i):
+        return prose(30) + (" grobian " if i % 4 == 0 else " grobiger " if i % 20 == 1 else " ") + prose(30)
+
+    toxic = np.arange(800) % 4 == 0
+    chain = toxicity.ToxicityChain(pa.array([made(i) for i in range(800)]), toxic.astype(float)[:, None], np.arange(800) % 3)
+    long = [" ".join(made(i) for i in range(400) if i % 4) for _ in range(5)]
+    assert (chain.predict(pa.array([made(1), *long])) < toxicity.THRESHOLD).all()
+    insults = " ".join(made(0) for _ in range(8))
+    assert (chain.predict(pa.array([made(0), f"{long[0]} {insults} {long[1]}"])) >= toxicity.THRESHOLD).all()
+
+
 def test_recurring_lines_go_and_copied_documents_stay(spark, nothing):
     # Invented pages: a numbered footer on all of them, and one page copied thirty times.
     pages = [f"{prose(12)}\n{prose(14)}\nPage {i} of 40 printed by the office\n{prose(10)}" for i in range(40)]
