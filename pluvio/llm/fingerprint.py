@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pluvio.llm.components import components
+
 #: Samples in a fingerprint, each written as two hexadecimal digits.
 SAMPLES = 128
 #: Steps after which the walk's random bits repeat, and classes of characters.
@@ -118,29 +120,41 @@ def likeness(left: Column, right: Column) -> Column:
     return same / F.lit(float(SAMPLES))
 
 
-def near_copies(prints: DataFrame, bands: int = 16, width: int = 8, at_least: float = 0.8) -> DataFrame:
-    """Pairs (`doc_id`, `near_id`, `near`) of documents whose fingerprints nearly agree.
+def _alike(pairs: DataFrame, prints: DataFrame, at_least: float) -> DataFrame:
+    """The pairs (`a`, `b`) of fingerprint numbers that nearly agree."""
+    one, other = prints.select(F.col("id").alias("a"), F.col("fingerprint").alias("print_a")), prints.toDF("b", "print_b")
+    near = likeness(F.col("print_a"), F.col("print_b"))
+    return pairs.distinct().join(one, "a").join(other, "b").where(near >= at_least).select("a", "b")
+
 
-    Each band is a fixed random choice of `width` samples; documents that agree on one are
-    compared with the smallest id there, never with each other, so a large group gives one
-    pair per document and band. `prints` has doc_id and fingerprint; each document keeps its
-    best pair, the smaller id on a tie. Empty texts and documents without a partner give none.
+def with_classes(prints: DataFrame, bands: int = 16, width: int = 8, at_least: float = 0.8) -> DataFrame:
+    """Add `class_id` to the documents: the smallest id that their near copies lead to.
+
+    Each band is a fixed random choice of `width` samples. Documents that agree on one are
+    first compared with the smallest id there; then those still in different classes are
+    compared with each other, so every pair of a band is either compared or already in one
+    class. `prints` needs doc_id and fingerprint. Equal fingerprints are one class. Empty texts
+    are classes of their own; a document without an id joins the class of an equal fingerprint.
     """
     rng = np.random.default_rng(13)
     picks = [np.sort(rng.choice(SAMPLES, width, replace=False)) for _ in range(bands)]
     keys = [F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(2 * s + 1), 2) for s in pick]) for n, pick in enumerate(picks)]
-    rows = prints.where(F.col("fingerprint") != _EMPTY.tobytes().hex()).select("doc_id", F.explode(F.array(*keys)).alias("band"))
-    heads = rows.groupBy("band").agg(F.min("doc_id").alias("near_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = rows.join(heads, "band").where("doc_id > near_id").select("doc_id", "near_id").distinct()
-    other = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_print"))
-    return (
-        pairs.join(prints.select("doc_id", "fingerprint"), "doc_id")
-        .join(other, "near_id")
-        .select("doc_id", "near_id", likeness(F.col("fingerprint"), F.col("near_print")).alias("near"))
-        .where(F.col("near") >= at_least)
-        .groupBy("doc_id")
-        .agg(F.max_by("near_id", F.struct("near", -F.col("near_id"))).alias("near_id"), F.max("near").alias("near"))
-    )
+    written = F.col("fingerprint") != _EMPTY.tobytes().hex()
+    distinct = prints.where(written & F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("id")).select("id", "fingerprint").checkpoint()
+    rows = distinct.select("id", F.explode(F.array(*keys)).alias("band"))
+    heads = rows.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
+    rows = rows.join(heads, "band").checkpoint()
+    found = _alike(rows.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")), distinct, at_least).checkpoint()
+    grouped = rows.join(components(found), "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
+    sizes = grouped.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    open_rows = grouped.join(largest, "band")
+    # Only members outside a band's largest class meet the others.
+    outside = open_rows.where(F.col("class") != F.col("main.class")).select("band", F.col("id").alias("one"), F.col("class").alias("class_one"))
+    meets = outside.join(open_rows, "band").where((F.col("class") != F.col("class_one")) & (F.col("id") != F.col("one")))
+    rest = _alike(meets.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")), distinct, at_least)
+    classes = distinct.join(components(found.unionByName(rest)), "id", "left").select("fingerprint", F.coalesce("component", "id").alias("class_id"))
+    return prints.join(classes, "fingerprint", "left").select(*[prints[c] for c in prints.columns], F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def in_id_order(docs: DataFrame, parts: int | None = None) -> tuple[DataFrame, WindowSpec]:

@@ -24,7 +24,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint every document and a copy whose last quarter comes from the next document."""
+    """Fingerprint every document and a copy whose last quarter comes from the next document.
+
+    `class_id` is the smallest id among a document's near copies.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows, order = fingerprint.in_id_order(docs)
     n = F.length("text")
@@ -36,11 +39,12 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprint.fingerprint("text").alias("fingerprint"), fingerprint.fingerprint("edited").alias("edited_fingerprint"),
     )
     following = F.lead("fingerprint").over(order)
-    return rows.select("*", following.alias("following")).where("not is_next").select(
+    prints = rows.select("*", following.alias("following")).where("not is_next").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprint.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprint.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
-    )
+    ).checkpoint()
+    return fingerprint.with_classes(prints)
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

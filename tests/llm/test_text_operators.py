@@ -152,10 +152,21 @@ def test_fingerprints_estimate_edits(docs, texts):
     assert near(prints[0], prints[2]) > 0.8
     assert near(prints[0], prints[3]) < 0.35
     assert near(prints[0], prints[4]) == 0
-    found = fingerprint.near_copies(docs.select("doc_id", fingerprint.fingerprint("text").alias("fingerprint"))).collect()
-    pairs = {r.doc_id: r.near_id for r in found}
-    assert pairs[36] == 27  # only the last word differs
-    assert 0 not in pairs.values()
+    found = fingerprint.with_classes(docs.select("doc_id", fingerprint.fingerprint("text").alias("fingerprint"))).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    assert classes[36] == classes[27] == 27  # only the last word differs
+    assert classes[0] == 0 and classes[3] == 3
+
+
+def test_near_copies_meet_beside_a_similar_page(spark):
+    # Invented fingerprints: all agree in 60 % of the samples, 3 and 4 in nearly all, and so do 5 and 6.
+    def made(own, edits=0):
+        return "11" * 77 + own * (51 - edits) + "77" * edits
+
+    prints = [made("22"), made("33"), made("44"), made("44", 5), made("55"), made("55", 5), "00" * 128, "00" * 128]
+    rows = spark.createDataFrame([(i + 1, x) for i, x in enumerate(prints)], "doc_id long, fingerprint string")
+    found = {r.doc_id: r.class_id for r in fingerprint.with_classes(rows).collect()}
+    assert found == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7, 8: 8}
 
 
 def test_id_order_finds_each_successor(docs, texts):
