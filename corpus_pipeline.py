@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, read_table
 from pluvio.llm import bpe, jaccard, lines, mixing, queries, toxicity
+from pluvio.llm.rowids import with_row_ids
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,9 +31,14 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard.near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id come after the others.
+    """
+    rows, _ = with_row_ids(docs)
+    groups = jaccard.near_copy_groups(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(chosen, "row_id", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.components import components
+from pluvio.llm.rowids import with_row_ids
 from pluvio.llm.sketch import bitmap, has_bit
 from pluvio.llm.wordhash import mix, per_text, run_hashes, slices, text_bytes, word_bounds, word_hashes
 
@@ -231,9 +232,26 @@ def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Words are lower-cased in A-Z. Two documents link when their sets of distinct 5-word
     shingles have a Jaccard similarity of at least `percent` hundredths; documents with
     equal sets always do. Null, empty and blank texts have no shingles, link with nothing
-    and form a component each. Ids are expected to be unique and not null: rows that share
-    an id are one document with several sets. Other columns are ignored.
+    and form a component each. Documents without an id link like others; a component in which
+    no document has one is null. Ids are expected to be unique: rows that share an id are one
+    document with several sets. Other columns are ignored.
     """
+    rows, nameless = with_row_ids(docs.select("doc_id", "text"))
+    groups = _groups(rows.select(F.col("row_id").alias("doc_id"), "text"), percent)
+    if nameless is None:
+        return groups
+    stand_ins = nameless.select("row_id", F.lit(True).alias("stands_in"))
+    known = groups.join(stand_ins, F.col("doc_id") == F.col("row_id"), "left").select(
+        F.when(F.col("stands_in").isNull(), F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id"
+    )
+    # Components named by a stand-in take their smallest id instead.
+    renamed = known.join(stand_ins, F.col("component_id") == F.col("row_id")).groupBy("row_id").agg(F.min("doc_id").alias("least_id"))
+    component = F.when(F.col("row_id").isNull(), F.col("component_id")).otherwise(F.col("least_id"))
+    return known.join(renamed, F.col("component_id") == F.col("row_id"), "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """As near_copy_groups, for documents that all have an id."""
     sets = document_sets(docs).checkpoint()
     distinct = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size"))
     longest = distinct.agg(F.max("size")).first()[0] or 0

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pluvio.llm.rowids import with_row_ids
 from pluvio.llm.sketch import bitmap, has_bit
 from pluvio.llm.wordhash import mix, per_text, run_hashes, slices, text_bytes, word_bounds, word_hashes
 
@@ -145,11 +146,14 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     A word goes if any window over it has the same words as one that starts earlier: in a
     document with a smaller id, or further up in the same one. Windows are judged on the
     whole input, not on what is left. Null texts have no words. Texts of fewer than 20 words
-    stay whole. Ids are expected to be unique and not null; other columns are ignored.
+    stay whole. Documents without an id come after the others. Ids are expected to be unique;
+    other columns are ignored.
     """
     packed = F.shiftleft("start", 6) + F.col("n_words")  # a span has at most 32 words
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
-    rows = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    docs, _ = with_row_ids(docs.select("doc_id", "text"))
+    found = repeated_spans(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    spans = found.groupBy(F.col("doc_id").alias("row_id")).agg(F.collect_list(packed).alias("spans"))
+    rows = docs.join(spans, "row_id", "left")
     schema = StructType([StructField("kept", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     @F.arrow_udf(schema)

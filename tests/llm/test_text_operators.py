@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+import corpus_pipeline
 from pluvio.llm import (
     bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, queries, tokencount, toxicity,
 )
@@ -90,6 +91,18 @@ def test_near_copy_groups_match_brute_force(docs, texts, nothing):
     assert jaccard.near_copy_groups(nothing).count() == 0
 
 
+def test_documents_without_an_id(spark):
+    one, other = prose(100), prose(100)
+    rows = [(4, one), (None, one + " end"), (7, one + " last"), (None, other), (None, other), (9, prose(50)), (None, None)]
+    docs = spark.createDataFrame([(i, x, None, None) for i, x in rows], SCHEMA).coalesce(1)
+    groups = sorted((r.doc_id or 0, r.component_id or 0) for r in jaccard.near_copy_groups(docs).collect())
+    assert groups == [(0, 0), (0, 0), (0, 0), (0, 4), (4, 4), (7, 4), (9, 9)]
+    removed = sorted((r.doc_id or 0, r.n_removed) for r in passages.drop_repeats(docs).collect())
+    assert removed == [(0, 0), (0, 0), (0, 100), (0, 100), (4, 0), (7, 100), (9, 0)]
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, ""), (0, other), (4, one), (9, rows[5][1])])
+
+
 def test_exact_copies_across_snapshot_and_batch(docs, texts, nothing):
     def digest(text):
         return hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()
