@@ -33,12 +33,12 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Documents without an id come after the others.
+    Documents without an id come after the others, and rows with the same id are one document.
     """
     rows, _ = with_row_ids(docs)
     groups = jaccard.near_copy_groups(rows.select(F.col("row_id").alias("doc_id"), "text"))
     chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(chosen, "row_id", "left_semi").select(*docs.columns)
+    return rows.join(chosen, "row_id", "left_semi").dropDuplicates(["row_id"]).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

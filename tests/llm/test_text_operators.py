@@ -103,6 +103,12 @@ def test_documents_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, ""), (0, other), (4, one), (9, rows[5][1])])
 
 
+def test_repeated_rows_leave_one(spark):
+    text = prose(60)
+    docs = spark.createDataFrame([(i, text, None, None) for i in (3, 3, 3, 8)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [3]
+
+
 def test_exact_copies_across_snapshot_and_batch(docs, texts, nothing):
     def digest(text):
         return hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()
