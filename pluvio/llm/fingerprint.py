@@ -111,12 +111,16 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal samples of two fingerprints, from 0 to 1."""
-    a, b = F.unhex(left), F.unhex(right)
-    same = F.aggregate(
-        F.sequence(F.lit(1), F.lit(SAMPLES)),
-        F.lit(0),
-        lambda n, i: n + F.when(F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1)), 1).otherwise(0),
-    )
+    # An array of one pair, so that the digits are read once and not for every sample.
+    pair = F.array(F.struct(F.unhex(left).alias("a"), F.unhex(right).alias("b")))
+
+    def equal(p: Column) -> Column:
+        def add(n: Column, i: Column) -> Column:
+            return n + F.when(F.substring(p.a, i, F.lit(1)) == F.substring(p.b, i, F.lit(1)), 1).otherwise(0)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(SAMPLES)), F.lit(0), add)
+
+    same = F.transform(pair, equal)[0]
     return same / F.lit(float(SAMPLES))
 
 
