@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import read_table
-from pluvio.llm import bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, tokencount, toxicity
+from pluvio.llm import alignment, bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, tokencount, toxicity
 
 #: The labelled categories, in chain order.
 CATEGORIES = ("quality", "toxic")
 RANK_FILE, PIECE_FILE = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -104,3 +105,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.near_copy_groups(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual their links are."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    index = alignment.build_index(docs, tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECE_FILE), digests=True)
+    return alignment.score_documents(index).withColumnRenamed("groups", "groups_sha256")
