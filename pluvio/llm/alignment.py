@@ -16,27 +16,33 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece as spm
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
-from tokenizers import Tokenizer
 
 from pluvio.config import new_output_dir
+from pluvio.llm.bpe import PATTERN
 from pluvio.llm.wordhash import slices
 
 SPACE = "▁"
 #: Distinct pieces that a worker remembers; it starts anew beyond them.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 _PIECES = re.compile(r"\s*\S+(?:(?![ \n])\s+\S+)*(?:(?![ \n])\s+)?|\s+").findall
 _B_BITS = 24
+# Ids as decimal digits, one after the other in places of equal width.
+_DIGITS_WIDTH, _IDS = 8, 1 << 17
+_DIGITS = np.frombuffer(b"".join(str(i).encode().ljust(_DIGITS_WIDTH) for i in range(_IDS)), np.uint8)
+_DIGIT_COUNTS = np.searchsorted(10 ** np.arange(1, _DIGITS_WIDTH), np.arange(_IDS), side="right") + 1
 _INDEX_SCHEMA = (
     "block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
     "pair long, plane int, dense boolean, docs binary"
@@ -56,9 +62,21 @@ def _byte_level_decoder() -> dict[int, int]:
     return {**{b: b for b in own}, **{0x100 + n: b for n, b in enumerate(rest)}}
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((x for ids in lists for x in ids), np.int64, int(sizes.sum())), sizes
+def byte_level_ranks(model: dict) -> dict[bytes, int]:
+    """The byte strings of a byte-level BPE model in the order of their ids, which must be
+    that of its merges: single bytes first, then one entry for each merge."""
+    to_byte, vocabulary = _byte_level_decoder(), model["vocab"]
+    merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in model["merges"]]
+    entries = sorted(vocabulary, key=vocabulary.__getitem__)[: 256 + len(merged)]
+    if entries[256:] != merged:
+        raise ValueError("ids must follow the order of the merges")
+    return {bytes(to_byte[ord(c)] for c in entry): vocabulary[entry] for entry in entries}
+
+
+def _table(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte strings one after the other, with the start and size of each."""
+    sizes = np.array([len(x) for x in parts], np.int64)
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -71,28 +89,25 @@ class Aligner:
     """Tokenizes pieces of text both ways; remembers ids, groups and links of each."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._a = Tokenizer.from_str(byte_level)
-        self._a.encode_special_tokens = True
+        ranks = byte_level_ranks(json.loads(byte_level)["model"])
+        self._a = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         model = model_pb2.ModelProto.FromString(pieces)
         model.normalizer_spec.add_dummy_prefix = False  # the space stands in the text already
         if any(set(p.piece[1:].lstrip(SPACE)) & {SPACE, "\n"} for p in model.pieces):
             raise ValueError("the vocabulary has pieces that span words")
         self._b = spm.SentencePieceProcessor(model_proto=model.SerializeToString())
-        to_byte = _byte_level_decoder()
-        size = self._a.get_vocab_size(with_added_tokens=False)
-        self._a_bytes = [bytes(to_byte[ord(c)] for c in self._a.id_to_token(i) or "") for i in range(size)]
         kinds = model_pb2.ModelProto.SentencePiece
-        self._b_bytes = [
+        b_bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else p.piece.replace(SPACE, " ").encode() for p in model.pieces
         ]
-        self._a_sizes = np.array([len(x) for x in self._a_bytes])
-        self._b_sizes = np.array([len(x) for x in self._b_bytes])
+        self._a_text, self._a_starts, self._a_sizes = _table(list(ranks))
+        self._b_text, self._b_starts, self._b_sizes = _table(b_bytes)
         self.forget()
 
     def forget(self) -> None:
         self._known: dict[str, int] = {}
-        self.groups: list[str | None] = []
+        #: By piece: the text of its groups, each with a semicolon after it; None if not spelled out.
+        self.groups: list[bytes | None] = []
         #: By piece: tokens of either kind, groups, links and where its links start.
         self.counts = np.zeros((0, 5), np.int64)
         self.links = np.zeros(0, np.int64)
@@ -104,41 +119,58 @@ class Aligner:
             if len(self._known) + len(new) > REMEMBERED:
                 self.forget()
                 new = set().union(*texts)
-            self._learn(list(new))
+            # Pieces that end in white space are read differently when another follows.
+            last = [x for x in new if x[-1].isspace()]
+            self._learn([x for x in new if not x[-1].isspace()])
+            for piece in last:
+                self._learn([piece])
         return [np.fromiter(map(self._known.__getitem__, text), np.int64, len(text)) for text in texts]
 
     def _learn(self, new: list[str]) -> None:
-        a_ids = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
-        b_ids = self._b.encode(new, num_threads=1)
-        exact = [
-            b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)) == text.encode()
-            for text, a, b in zip(new, a_ids, b_ids, strict=True)
-        ]
-        a_ids = [ids if ok else [] for ids, ok in zip(a_ids, exact, strict=True)]
-        b_ids = [ids if ok else [] for ids, ok in zip(b_ids, exact, strict=True)]
-        (a, n_a), (b, n_b) = _flat(a_ids), _flat(b_ids)
+        """Tokenize and align pieces as one text: both tokenizers end a token at each cut."""
+        if not new:
+            return
+        text = "".join(new)
+        a = np.array(self._a.encode_ordinary(text), np.int64)
+        b = np.fromiter(chain.from_iterable(self._b.encode(new, num_threads=1)), np.int64)
         a_end, b_end = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        spelled = text.encode()
+        if not self._a_text[_spread(self._a_starts[a], self._a_sizes[a])].tobytes() == spelled == self._b_text[_spread(self._b_starts[b], self._b_sizes[b])].tobytes():
+            if len(new) > 1:  # look for the piece at fault
+                self._learn(new[: len(new) // 2])
+                self._learn(new[len(new) // 2 :])
+            else:
+                self._add(new, [None], np.zeros((1, 4), np.int64), self.links[:0])
+            return
         shared = np.intersect1d(a_end, b_end, assume_unique=True)
         # All tokens of the other kind that end after this one starts and start before it ends.
         first = np.searchsorted(b_end, a_end - self._a_sizes[a], side="right")
         met = np.searchsorted(b_end - self._b_sizes[b], a_end, side="left") - first
         links = (np.repeat(a, met) << _B_BITS) | b[_spread(first, met)]
         a_last, b_last = np.searchsorted(a_end, shared) + 1, np.searchsorted(b_end, shared) + 1
-        piece_ends = np.cumsum(n_a)
-        n_groups = np.diff(np.searchsorted(a_last, piece_ends, side="right"), prepend=0)
-        n_links = np.diff(np.concatenate([[0], np.cumsum(met)])[piece_ends], prepend=0)
-        starts = len(self.links) + np.cumsum(n_links) - n_links
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, i, j = [], 0, 0
-        for to_a, to_b in zip(a_last.tolist(), b_last.tolist(), strict=True):
-            groups.append(f"{','.join(a_text[i:to_a])}|{','.join(b_text[j:to_b])}")
-            i, j = to_a, to_b
-        at, base = 0, len(self.groups)
-        for n, (ok, size) in enumerate(zip(exact, n_groups.tolist(), strict=True)):
-            self._known[new[n]] = base + n
-            self.groups.append(";".join(groups[at : at + size]) if ok else None)
-            at += size
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links, starts], axis=1)])
+        # In the groups' text a token of one kind comes after the other kind's earlier groups.
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        ids, marks = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.append(0, b_last)[a_group]] = a
+        ids[np.arange(len(b)) + a_last[b_group]] = b
+        marks[a_last + np.append(0, b_last[:-1]) - 1] = ord("|")
+        marks[a_last + b_last - 1] = ord(";")
+        sizes = _DIGIT_COUNTS[ids] + 1
+        written = _DIGITS[_spread(ids * _DIGITS_WIDTH, sizes)]
+        ends = np.cumsum(sizes)
+        written[ends - 1] = marks
+        ends_at = np.cumsum(np.fromiter((len(x.encode()) for x in new), np.int64, len(new)))
+        n_a, n_b = np.searchsorted(a_end, ends_at) + 1, np.searchsorted(b_end, ends_at) + 1
+        upto = np.stack([n_a, n_b, np.searchsorted(shared, ends_at) + 1, np.append(0, np.cumsum(met))[n_a]], axis=1)
+        written, cuts = written.tobytes(), ends[n_a + n_b - 1].tolist()
+        groups = [written[i:j] for i, j in zip([0, *cuts], cuts)]
+        self._add(new, groups, np.diff(upto, axis=0, prepend=0), links)
+
+    def _add(self, new: list[str], groups: list[bytes | None], counts: np.ndarray, links: np.ndarray) -> None:
+        self._known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        self.groups += groups
+        starts = len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3]
+        self.counts = np.concatenate([self.counts, np.column_stack([counts, starts])])
         self.links = np.concatenate([self.links, links])
 
 
@@ -181,8 +213,8 @@ def _index_block(aligner: Aligner, block: int, ids: pa.Array, texts: pa.Array, d
         text = list(map(aligner.groups.__getitem__, own.tolist()))
         if None in text:  # a tokenizer does not give this text back
             numbers[n], text = own[:0], []
-        joined = ";".join(text)
-        groups.append(hashlib.sha256(joined.encode()).hexdigest() if digests and text else joined)
+        joined = b"".join(text)[:-1]
+        groups.append(hashlib.sha256(joined).hexdigest() if digests and text else joined.decode())
     sizes = np.fromiter(map(len, numbers), np.int64, len(numbers))
     every = np.concatenate(numbers)
     counts = aligner.counts[every]

@@ -29,11 +29,13 @@ def tokens(texts):
     a = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_LEVEL_FILE))
     a.encode_special_tokens = True
     b = spm.SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_FILE))
-    spell = alignment.Aligner(a.to_str(), b.serialized_model_proto())
+    decoder = alignment._byte_level_decoder()
     for text in texts:
         one = a.encode(f" {text}", add_special_tokens=False).ids if text else []
         two = b.encode(text, num_threads=1) if text else []
-        left, right = [spell._a_bytes[i] for i in one], [spell._b_bytes[i] for i in two]
+        left = [bytes(decoder[ord(c)] for c in a.id_to_token(i)) for i in one]
+        pieces = [b.id_to_piece(i) for i in two]
+        right = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(two, pieces)]
         same = b"".join(left) == b"".join(right) == f" {text}".encode()
         yield (list(zip(one, left)), list(zip(two, right))) if same else ([], [])
 
