@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import read_table
-from pluvio.llm import alignment, bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, tokencount, toxicity
+from pluvio.llm import alignment, bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, perplexity, tokencount, toxicity
 
 #: The labelled categories, in chain order.
 CATEGORIES = ("quality", "toxic")
@@ -112,3 +112,10 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     index = alignment.build_index(docs, tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECE_FILE), digests=True)
     return alignment.score_documents(index).withColumnRenamed("groups", "groups_sha256")
+
+
+def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents read like their language, by rules and by n-gram perplexity."""
+    judged = perplexity.judge_documents(read_table(spark, root, "documents").select("doc_id", "lang", "text"))
+    counts = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", "n_words", *counts, "base_failed", "kept", "log_perplexity")
