@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Missing-value sentinel used by station loggers.
@@ -64,15 +64,20 @@ def parse_obs_hour(c: str | Column) -> Column:
     return F.substring(_col(c), 1, 2).try_cast("int")
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a DOUBLE column carried out in DECIMAL, returned as DOUBLE.
+def exact_sum(c: str | Column, window: WindowSpec | None = None) -> Column:
+    """Sum of a DOUBLE column carried out in DECIMAL, returned as DOUBLE; over `window` if given.
 
     Ten hourly readings of 0.1 mm must add up to exactly 1.0 mm, which a floating
     sum does not guarantee; the decimal sum is also independent of partitioning.
-    Values of 1e20 and more fit no DECIMAL here and no gauge reads them: they count as
-    missing.
+    Where a value has more digits than DECIMAL(30,10) holds, the floating sum stands in,
+    so that no finite value is left out.
     """
-    return F.try_sum(_col(c).try_cast("decimal(30,10)")).cast("double")
+    value = _col(c)
+    decimal = value.try_cast("decimal(30,10)")
+    unfit = value.isNotNull() & ~F.coalesce(decimal.cast("double") == value, F.lit(False))
+    parts = [F.max(unfit), F.sum(value), F.sum(F.when(~unfit, decimal))]
+    any_unfit, floating, exact = [p if window is None else p.over(window) for p in parts]
+    return F.when(any_unfit, floating).otherwise(exact.cast("double"))
 
 
 def radiation_mj(total_kj: str | Column) -> Column:

@@ -34,7 +34,8 @@ def keyed_feed(raw: DataFrame) -> DataFrame:
     )
 
 
-def _winner_struct() -> F.Column:
+def winner_struct() -> F.Column:
+    """A delivery as a struct whose greatest value per station-hour is the current one."""
     # Field order is the tie-break order; the raw text cells decide last.
     return F.struct(
         F.col("ingested_at").alias("ingested_at"),
@@ -49,7 +50,7 @@ def feed_winners(raw: DataFrame) -> DataFrame:
     The winner rule is a maximum over a total order, so it is associative: winners of
     parts of the feed can be merged again with `merge_winners` in any order.
     """
-    return keyed_feed(raw).groupBy(*KEY).agg(F.max(_winner_struct()).alias("w"))
+    return keyed_feed(raw).groupBy(*KEY).agg(F.max(winner_struct()).alias("w"))
 
 
 def merge_winners(current: DataFrame, landed: DataFrame) -> DataFrame:
@@ -61,10 +62,12 @@ def merge_winners(current: DataFrame, landed: DataFrame) -> DataFrame:
     return current.unionByName(feed_winners(landed)).groupBy(*KEY).agg(F.max("w").alias("w"))
 
 
-def clean_winners(winners: DataFrame) -> DataFrame:
-    """Current hourly readings: the winner's file, landing time and cleaned numbers."""
+def clean_winners(winners: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current hourly readings: the winner's file, landing time and cleaned numbers; `keep`
+    names further columns to carry along."""
     return winners.select(
         *KEY,
+        *keep,
         F.col("w.source_file").alias("source_file"),
         F.col("w.ingested_at").alias("ingested_at"),
         *[clean_numeric(F.col(f"w.{c}")).alias(c) for c in FEED_MEASURES],
