@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 import functools
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from pluvio.llm.wordhash import slices
+
 #: How the rank files' texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens a worker remembers; it starts anew beyond them.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Bytes of text encoded at a time: bounds the pre-tokens held at once.
+PIECE = 1 << 20
 
 # One printable, non-space character for each byte.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
@@ -69,20 +75,28 @@ class ByteBpe:
         self._split = regex.compile(PATTERN).findall
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers, one after the other."""
-        tokens = self._split(text)
-        new = set(tokens).difference(self._known)
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit integers, one after the other.
+
+        Pre-tokens seen for the first time are encoded in one call for all texts.
+        """
+        split = [self._split(text) for text in texts]
+        new = set().union(*split).difference(self._known)
         if new:
             if len(self._known) + len(new) > REMEMBERED:
-                self._known, new = {}, set(tokens)
+                self._known, new = {}, set().union(*split)
             new = list(new)
             mapped = [x.encode().decode("latin-1").translate(_TO_CHARS) for x in new]
-            for token, chars, ids in zip(new, mapped, self._model.encode(mapped), strict=True):
+            for token, chars, ids in zip(new, mapped, self._model.encode(mapped, num_threads=1), strict=True):
                 # An entry of the vocabulary stands as it is, even if no merges lead to it.
                 whole = self._whole.get(chars)
-                self._known[token] = np.array(ids if whole is None else [whole], dtype=np.int32).tobytes()
-        return b"".join(map(self._known.__getitem__, tokens))
+                self._known[token] = array("i", ids if whole is None else [whole]).tobytes()
+        for tokens in split:
+            yield b"".join(map(self._known.__getitem__, tokens))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for."""
@@ -104,10 +118,10 @@ def _codec(model: bytes) -> ByteBpe:
 
 def _coded(codec: ByteBpe, texts: pa.Array) -> pa.StructArray:
     ids, decoded = [], []
-    for text in texts:
-        own = codec.encode(text.as_py() or "")
-        ids.append(own)
-        decoded.append(codec.decode(np.frombuffer(own, dtype=np.int32)).tobytes())
+    for _, part in slices(texts, PIECE):
+        for own in codec.encode_all([text or "" for text in part.to_pylist()]):
+            ids.append(own)
+            decoded.append(codec.decode(np.frombuffer(own, dtype=np.int32)).tobytes())
     ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
     lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))
     return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])

@@ -6,6 +6,9 @@ stands on spell the embedding, in which texts a few edits apart differ in few pl
 walks part at an edit and soon meet again. A fingerprint samples the embedding at random
 places, so that the share of equal samples estimates the likeness of two texts.
 
+Two walks with random bits of their own read each text, since a single one may stay apart
+for long after an edit; the walk on which two texts agree best counts.
+
 Each sample has an endless random order of places and takes the first that the walk
 reached. Texts of similar length then share nearly all their places, at any length.
 """
@@ -25,15 +28,17 @@ from pluvio.llm.components import components
 
 #: Samples in a fingerprint, each written as two hexadecimal digits.
 SAMPLES = 128
+#: Walks over a text; every WALKS-th sample belongs to the same one.
+WALKS = 2
 #: Steps after which the walk's random bits repeat, and classes of characters.
 PERIOD, CLASSES = 4096, 256
 #: Longest embedding that samples are drawn for.
 LONGEST = 1 << 40
 
 
-def _stays() -> np.ndarray:
+def _stays(seed: int) -> np.ndarray:
     """Steps spent on a character of each class when reached at each step of a period."""
-    rng = np.random.default_rng(11)
+    rng = np.random.default_rng(seed)
     leaves = rng.integers(0, 2, (CLASSES, PERIOD), dtype=np.int8).astype(bool)
     leaves[:, -1] = True
     out = np.zeros((CLASSES, 2 * PERIOD), dtype=np.int16)
@@ -42,7 +47,7 @@ def _stays() -> np.ndarray:
     for step in range(2 * PERIOD - 1, -1, -1):
         wait = np.where(twice[:, step], 1, wait + 1)
         out[:, step] = wait
-    return np.ascontiguousarray(out[:, :PERIOD])
+    return np.ascontiguousarray(out[:, :PERIOD]).ravel()
 
 
 def _sample_orders() -> np.ndarray:
@@ -58,11 +63,11 @@ def _sample_orders() -> np.ndarray:
     return np.array([np.pad(x, (0, width - len(x)), mode="edge") for x in orders])
 
 
-_STAYS, _ORDERS = _stays().ravel(), _sample_orders()
+_STAYS, _ORDERS = [_stays(seed) for seed in (11, 21)], _sample_orders()
 _EMPTY = np.zeros(SAMPLES, dtype=np.uint8)
 
 
-def _walk(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _walk(stays: np.ndarray, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The step at which the walk reaches each character; texts come longest first."""
     reached = np.zeros(len(classes), dtype=np.int64)
     at, now = starts.copy(), np.zeros(len(starts), dtype=np.int64)
@@ -70,12 +75,12 @@ def _walk(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     for k in active.tolist():
         place, step = at[:k], now[:k]
         reached[place] = step
-        step += _STAYS[classes[place] * PERIOD + (step & (PERIOD - 1))]
+        step += stays[classes[place].astype(np.int64) * PERIOD + (step & (PERIOD - 1))]
         place += 1
     return reached
 
 
-def fingerprint_texts(texts: list[str], piece: int = 1 << 23) -> list[str]:
+def fingerprint_texts(texts: list[str], piece: int = 1 << 20) -> list[str]:
     """The fingerprints of whole texts; about `piece` characters are walked at a time."""
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     out, i = [_EMPTY.tobytes().hex()] * len(texts), 0
@@ -87,13 +92,17 @@ def fingerprint_texts(texts: list[str], piece: int = 1 << 23) -> list[str]:
         chars = np.frombuffer("".join(texts[k] for k in order[i:j]).encode("utf-32-le"), dtype=np.uint32)
         lengths = np.array([len(texts[k]) for k in order[i:j]])
         starts = np.cumsum(lengths) - lengths
-        reached = _walk((chars % CLASSES).astype(np.int64), starts, lengths)
-        for k, start, n in zip(order[i:j], starts.tolist(), lengths.tolist(), strict=True):
-            steps = reached[start : start + n]
-            sampled = _places(int(steps[-1]) + 1)
-            stands = np.searchsorted(steps, sampled, side="right") - 1
-            # 0 is kept for the empty text.
-            out[k] = (1 + chars[start + stands] % 255).astype(np.uint8).tobytes().hex()
+        prints = np.zeros((j - i, SAMPLES), dtype=np.uint8)
+        for walk, stays in enumerate(_STAYS):
+            reached = _walk(stays, (chars % CLASSES).astype(np.uint8), starts, lengths)
+            for k, (start, n) in enumerate(zip(starts.tolist(), lengths.tolist(), strict=True)):
+                steps = reached[start : start + n]
+                sampled = _places(int(steps[-1]) + 1)[walk::WALKS]
+                stands = np.searchsorted(steps, sampled, side="right") - 1
+                # 0 is kept for the empty text.
+                prints[k, walk::WALKS] = 1 + chars[start + stands] % 255
+        for k, own in zip(order[i:j], prints, strict=True):
+            out[k] = own.tobytes().hex()
         i = j
     return out
 
@@ -110,7 +119,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal samples of two fingerprints, from 0 to 1."""
+    """The share of equal samples on the better walk of two fingerprints, from 0 to 1."""
     # An array of one pair, so that the digits are read once and not for every sample.
     pair = F.array(F.struct(F.unhex(left).alias("a"), F.unhex(right).alias("b")))
 
@@ -118,10 +127,11 @@ def likeness(left: Column, right: Column) -> Column:
         def add(n: Column, i: Column) -> Column:
             return n + F.when(F.substring(p.a, i, F.lit(1)) == F.substring(p.b, i, F.lit(1)), 1).otherwise(0)
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(SAMPLES)), F.lit(0), add)
+        walks = [F.sequence(F.lit(walk), F.lit(SAMPLES), F.lit(WALKS)) for walk in range(1, WALKS + 1)]
+        return F.greatest(*[F.aggregate(places, F.lit(0), add) for places in walks])
 
     same = F.transform(pair, equal)[0]
-    return same / F.lit(float(SAMPLES))
+    return same / F.lit(float(SAMPLES // WALKS))
 
 
 def _alike(pairs: DataFrame, prints: DataFrame, at_least: float) -> DataFrame:
@@ -131,17 +141,17 @@ def _alike(pairs: DataFrame, prints: DataFrame, at_least: float) -> DataFrame:
     return pairs.distinct().join(one, "a").join(other, "b").where(near >= at_least).select("a", "b")
 
 
-def with_classes(prints: DataFrame, bands: int = 16, width: int = 8, at_least: float = 0.8) -> DataFrame:
+def with_classes(prints: DataFrame, bands: int = 20, width: int = 7, at_least: float = 0.8) -> DataFrame:
     """Add `class_id` to the documents: the smallest id that their near copies lead to.
 
-    Each band is a fixed random choice of `width` samples. Documents that agree on one are
+    Each band is a fixed random choice of `width` samples of one walk. Documents that agree on one are
     first compared with the smallest id there; then those still in different classes are
     compared with each other, so every pair of a band is either compared or already in one
     class. `prints` needs doc_id and fingerprint. Equal fingerprints are one class. Empty texts
     are classes of their own; a document without an id joins the class of an equal fingerprint.
     """
     rng = np.random.default_rng(13)
-    picks = [np.sort(rng.choice(SAMPLES, width, replace=False)) for _ in range(bands)]
+    picks = [np.sort(rng.choice(np.arange(n % WALKS, SAMPLES, WALKS), width, replace=False)) for n in range(bands)]
     keys = [F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(2 * s + 1), 2) for s in pick]) for n, pick in enumerate(picks)]
     written = F.col("fingerprint") != _EMPTY.tobytes().hex()
     distinct = prints.where(written & F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("id")).select("id", "fingerprint").checkpoint()
@@ -171,7 +181,7 @@ def in_id_order(docs: DataFrame, parts: int | None = None) -> tuple[DataFrame, W
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [n / parts for n in range(1, parts)] or [0.5], 10 * parts)).first()[0] or []
-    cuts = sorted(set(cuts))
+    cuts = sorted(set(cuts)) or [0]
     by_range = Bucketizer(splits=[-math.inf, *map(float, cuts), math.inf], inputCol="id_as_double", outputCol="id_range")
     key = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.7e308))
     rows = by_range.transform(docs.withColumn("id_as_double", key)).drop("id_as_double")

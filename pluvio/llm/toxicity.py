@@ -210,6 +210,8 @@ def fit_chain(
     # Bounded by max_rows, the sample is broadcast, and the texts stay where they are.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     fitted = sample.withColumn("together", F.lit(0)).groupBy("together").applyInArrow(fit, "chain binary").collect()
+    if not fitted and docs.isEmpty():
+        return b""  # there is nothing to score either
     if not fitted:
         raise ValueError("no document has a label")
     return bytes(fitted[0].chain)

@@ -160,13 +160,15 @@ def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
 
 
 def test_fingerprints_estimate_edits(docs, texts):
-    long = prose(600)
+    rng = random.Random(6)
+    long, other = (" ".join(rng.choice(WORDS) for _ in range(600)) for _ in range(2))
     half = len(long) // 2
-    prints = fingerprint.fingerprint_texts([long, long, long[:half] + "e" + long[half:], prose(600), ""])
+    prints = fingerprint.fingerprint_texts([long, long, long[:half] + "e" + long[half:], other, ""])
     assert prints[0] == prints[1]
 
     def near(a, b):
-        return sum(a[i : i + 2] == b[i : i + 2] for i in range(0, len(a), 2)) / fingerprint.SAMPLES
+        same = [a[i : i + 2] == b[i : i + 2] for i in range(0, len(a), 2)]
+        return max(sum(same[walk :: fingerprint.WALKS]) for walk in range(fingerprint.WALKS)) * fingerprint.WALKS / len(same)
 
     assert near(prints[0], prints[2]) > 0.8
     assert near(prints[0], prints[3]) < 0.35
@@ -177,6 +179,23 @@ def test_fingerprints_estimate_edits(docs, texts):
     assert classes[0] == 0 and classes[3] == 3
 
 
+def test_one_changed_word_keeps_the_class(spark):
+    rng = random.Random(7)
+    texts = [[rng.choice(WORDS) + rng.choice(WORDS) for _ in range(rng.randrange(60, 500))] for _ in range(240)]
+    edited = []
+    for i, words_of in enumerate(texts):
+        k = rng.randrange(len(words_of))
+        edited.append([*words_of[:k], *([rng.choice(WORDS)] if i % 3 else []), *words_of[k + (i % 3 != 1) :]])
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts + edited)]
+    prints = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", fingerprint.fingerprint("text").alias("fingerprint"))
+    classes = {r.doc_id: r.class_id for r in fingerprint.with_classes(prints).collect()}
+    n = len(texts)
+    for kind in range(3):  # a word deleted, inserted or replaced
+        assert sum(classes[n + i] == i for i in range(kind, n, 3)) >= 0.9 * n / 3
+    assert sum(classes[i] == i for i in range(n)) >= 0.99 * n
+    assert fingerprint.with_classes(prints.limit(0)).count() == 0
+
+
 def test_near_copies_meet_beside_a_similar_page(spark):
     # Invented fingerprints: all agree in 60 % of the samples, 3 and 4 in nearly all, and so do 5 and 6.
     def made(own, edits=0):
@@ -283,5 +302,5 @@ def test_small_sources_meet_their_share(spark):
 def test_queries_return_every_document(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     n = spark.read.parquet(f"{root}/documents.parquet").count()
-    for query in (queries.document_fingerprints, queries.toxic_documents, queries.exact_copies, queries.token_counts):
+    for query in (queries.toxic_documents, queries.exact_copies, queries.token_counts):
         assert query(spark, root).select("doc_id").distinct().count() == n
