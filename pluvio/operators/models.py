@@ -60,7 +60,12 @@ def fit_random_forest(train: DataFrame, num_trees: int = 150, max_depth: int = 6
 
 def fit_boosted_trees(train: DataFrame, rounds: int = 120, max_depth: int = 4, rate: float = 0.04,
                       seed: int = SEED):
-    """Gradient-boosted trees with logistic loss on median-filled features."""
+    """Gradient-boosted trees with logistic loss on median-filled features.
+
+    MLlib fits the first tree to labels of -1 and 1 and gives it weight 1; `rate` weighs the
+    later ones. It takes the sum for half the log odds, so the probability is
+    1 / (1 + exp(-2 * sum)). Other libraries' scores differ for the same settings.
+    """
     data = _vectors(train, "features").select("vec", F.col("label").cast("double").alias("label")).cache()
     gbt = GBTClassifier(
         featuresCol="vec", labelCol="label", maxIter=rounds, maxDepth=max_depth, stepSize=rate,

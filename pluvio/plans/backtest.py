@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, prepare_session, read_table
-from pluvio.operators import metrics, models, prep, replay, walkforward
+from pluvio.operators import metrics, models, replay, walkforward
 from pluvio.operators.daily import silver_from_hourly
 from pluvio.operators.features import build_gold
 from pluvio.operators.ranking import exact_auc
@@ -63,18 +63,10 @@ def replay_nightly_forecasts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{out}/training_gold"
     build_gold(silver_from_hourly(upsert_hourly_feed(landed), stations)).write.parquet(path)
     train = spark.read.parquet(path).where(F.col("date") < F.lit(TRAINING_NIGHT.date()))
-    save_forest(train, f"{out}/bundle")
+    training.save_forest(train, f"{out}/bundle")
     return replay_forecasts(raw, stations, f"{out}/bundle", feed_gold(spark, root), TRAINING_NIGHT, NIGHTS)
 
 
-def save_forest(train: DataFrame, path: str) -> None:
-    """Fit a forest on gold rows, filled with their own medians, and save the bundle."""
-    prepared = prep.fit_preparation(train)
-    matrix = prep.feature_matrix(train.withColumn("split", F.lit("train")), prepared)
-    forest = models.fit_random_forest(matrix)
-    models.save_bundle(train.sparkSession, models.bundle_pipeline(prepared, forest), prepared, path)
-
-
 def replay_forecasts(raw: DataFrame, stations: DataFrame, bundle: str, final_gold: DataFrame, first: dt.datetime,
                      nights: int) -> DataFrame:
     """Each night's forecast of each station from its newest gold row as known that night.

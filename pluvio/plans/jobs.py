@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, prepare_session, read_table, shared_dir
-from pluvio.operators import features, reports
+from pluvio.operators import features, gapfill, reports
 from pluvio.plans import medallion
 from pluvio.plans.layers import catalog, feed_gold, feed_hourly, feed_silver
 from pluvio.schemas import GOLD_SCHEMA, SILVER_SCHEMA
@@ -103,7 +103,7 @@ def locale_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def read_layer_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Gold read from Parquet, or from its CSV twin when the Parquet copy is unreadable."""
     path = write_gold(spark, root, new_output_dir(spark, "gold_layer"))
-    return layers.read_layer(spark, path, GOLD_SCHEMA)
+    return layers.read_layer(spark, path, GOLD_SCHEMA, verify=True)
 
 
 # ---------------------------------------------------------------- gold reports
@@ -260,6 +260,15 @@ def build_silver_from_payloads(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_layer(spark, f"{out}/silver", SILVER_SCHEMA)
 
 
+def fill_feed_gaps_from_service(spark: SparkSession, root: str) -> DataFrame:
+    """Daily facts of the feed with its missing readings filled from the weather service."""
+    service = gapfill.service_hours_utc(payloads.newest_service_hours(_payloads(spark, root)))
+    silver = gapfill.filled_silver(gapfill.fill_hours(feed_hourly(spark, root), service), catalog(spark, root))
+    path = f"{new_output_dir(spark, 'filled_silver')}/silver"
+    layers.write_parquet(silver, path)
+    return spark.read.parquet(path)
+
+
 def combined_silver(spark: SparkSession, root: str) -> DataFrame:
     """Daily facts of the three sources, matched by column name, tagged with `source`."""
     cat = catalog(spark, root)
@@ -304,6 +313,12 @@ def crop_climate_join_by_year(spark: SparkSession, root: str) -> DataFrame:
     return crops.join_crops(crops.parse_crop_files(_uploads(spark, root)), climate, by_year=True)
 
 
+def crop_yield_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per crop, how strongly yield goes with the climate of the same municipality and year."""
+    climate = reports.climate_summary(feed_gold(spark, root), by_year=True)
+    return crops.yield_correlation(_uploads(spark, root), climate)
+
+
 # ---------------------------------------------------------------- medallion run
 def run_medallion(spark: SparkSession, root: str) -> DataFrame:
     """Archives or bronze files through silver to gold, with each layer's row count."""

@@ -7,6 +7,7 @@ replaces earlier outputs with the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.operators.features import build_gold
 from pluvio.schemas import SILVER_SCHEMA
@@ -22,9 +23,11 @@ def run_medallion(
     under `out`, and returns one (layer, rows) row per layer.
     """
     if not archive_rows.isEmpty():
-        extracted = archives.latest_per_file_name(archives.extract_archives(archive_rows, catalog))
+        layers.write_parquet(archives.latest_per_file_name(archives.extract_archives(archive_rows, catalog)), f"{out}/extracted")
+        extracted = spark.read.parquet(f"{out}/extracted")
         archives.land_bronze_files(extracted, f"{out}/bronze").count()
-        bronze = spark.read.format("binaryFile").load(f"{out}/bronze")
+        # Files that an earlier run left in the folder are not this run's input.
+        bronze = extracted.select(F.concat(F.lit(f"{out}/bronze/"), "file_name").alias("path"), "content")
     elif not file_rows.isEmpty():
         bronze = file_rows
     else:

@@ -8,6 +8,8 @@ run, so new rows always count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from pluvio.operators import features as feat
 from pluvio.operators import forecast, metrics, models, prep
 from pluvio.operators.ranking import exact_auc
 from pluvio.plans.layers import feed_gold
+from pluvio.schemas import GOLD_SCHEMA
 
 MODEL_NAMES = {"lr": "Logistic Regression", "rf": "Random Forest", "gbt": "Boosted Trees"}
 
@@ -160,6 +163,14 @@ def _save_bundle(spark: SparkSession, t: Training, path: str):
     return bundle
 
 
+def save_forest(train: DataFrame, path: str) -> None:
+    """Fit a forest on gold rows, filled with their own medians, and save the bundle."""
+    prepared = prep.fit_preparation(train)
+    matrix = prep.feature_matrix(train.withColumn("split", F.lit("train")), prepared)
+    forest = models.fit_random_forest(matrix)
+    models.save_bundle(train.sparkSession, models.bundle_pipeline(prepared, forest), prepared, path)
+
+
 def write_bundle(spark: SparkSession, root: str, path: str) -> None:
     _save_bundle(spark, training(spark, root), path)
 
@@ -226,3 +237,69 @@ def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
         F.lit(counts.get("test", 0)).cast("long").alias("test_rows"),
     )
 
+
+# ---------------------------------------------------------------- stored gold and tuning
+def score_gold_table(spark: SparkSession, gold_path: str, bundle: str, out: str) -> DataFrame:
+    """Forecast every row of a stored gold table with a saved bundle, and write the forecasts.
+
+    Reads these two locations only and fails if either holds nothing.
+    """
+    pipeline, _, threshold = models.load_bundle(spark, bundle)
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
+    models.forecast_rows(models.bundle_probability(pipeline, gold), threshold).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Store gold and a bundle as a training run does, then forecast from these alone."""
+    out = new_output_dir(spark, "scored_gold")
+    feed_gold(spark, root).write.parquet(f"{out}/gold")
+    _save_bundle(spark, Training(spark.read.parquet(f"{out}/gold")), f"{out}/bundle")
+    return score_gold_table(spark, f"{out}/gold", f"{out}/bundle", f"{out}/forecasts")
+
+
+#: Boosted-tree settings to choose from: rounds, depth and learning rate. The first is the default.
+BOOSTED_SETTINGS = [(120, 4, 0.04), (40, 4, 0.12), (40, 3, 0.12), (25, 5, 0.15)]
+#: Training rows from this date on choose the setting.
+VALIDATION_START = dt.date(2026, 5, 1)
+
+
+def tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Choose the boosted model's settings on past rows and measure the choice on the holdout."""
+    return tune(stored_gold(spark, root), f"{new_output_dir(spark, 'tuned')}/boosted")
+
+
+def tune(gold: DataFrame, bundle: str, settings: list[tuple[int, int, float]] = BOOSTED_SETTINGS) -> DataFrame:
+    """One row per setting: its AUC on the newest training rows and, for the chosen one, the
+    holdout's AUC and F1 after training on all training rows.
+
+    Each fit fills nulls with the medians of the rows it is trained on. The chosen model is
+    saved with its medians, feature order and threshold. If the validation rows lack a
+    label, no AUC exists and the first setting is taken. Holdout rows play no part in the choice.
+    """
+    spark, past = gold.sparkSession, F.col("date") < F.lit(prep.CUTOFF)
+
+    def fitted(train: DataFrame, test: DataFrame, some: list[tuple[int, int, float]]):
+        prepared = prep.fit_preparation(train)
+        rows = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+        matrix = prep.feature_matrix(rows, prepared).persist()
+        for setting in some:
+            model = models.fit_boosted_trees(matrix.where("split = 'train'"), *setting)
+            yield setting, prepared, model, models.score(model, matrix.where("split = 'test'")).withColumn("one", F.lit(1))
+        matrix.unpersist()
+
+    def auc(scored: DataFrame) -> float | None:
+        row = exact_auc(scored, ["one"], "probability", "label").first()
+        return None if row is None else row.auc
+
+    newest = F.col("date") >= F.lit(VALIDATION_START)
+    found = {s: auc(scored) for s, _, _, scored in fitted(gold.where(past & ~newest), gold.where(past & newest), settings)}
+    known = [s for s in settings if found[s] is not None]
+    chosen = min(known, key=lambda s: (-found[s], s)) if known else settings[0]
+    for _, prepared, model, scored in fitted(gold.where(past), gold.where(~past), [chosen]):
+        models.save_bundle(spark, models.bundle_pipeline(prepared, model), prepared, bundle)
+        f1 = metrics.f1_at_threshold(scored, ["one"]).first()
+        holdout = (auc(scored), None if f1 is None else f1.f1)
+    rows = [(*s, found[s], s == chosen, *(holdout if s == chosen else (None, None))) for s in settings]
+    return spark.createDataFrame(rows, "rounds int, depth int, learning_rate double, validation_auc double, chosen boolean, "
+                                       "holdout_auc double, holdout_f1 double")

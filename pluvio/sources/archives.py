@@ -1,13 +1,10 @@
 """Yearly ZIP archives of station files: member inventory and extraction.
 
 Catalyst cannot look inside a ZIP, so the archive is opened in Python on the
-executors (`mapInPandas`), one archive row at a time. Work is split in two passes so
-that only wanted members are ever inflated:
-
-1. list the members of every archive (names and sizes, no content);
-2. match member names to catalog stations with an equi-join on the name's
-   `_`-separated tokens, pick each station's first member per archive, and inflate
-   just those members in a second pass over the archives.
+executors (`mapInPandas`), one archive row at a time. A member belongs to the catalog
+station whose code stands between two underscores of its name. The codes (one letter
+and three digits, so 26,000 at most) go to the tasks, which inflate only the members
+that are wanted, where the archive was read: no archive bytes are ever shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +26,9 @@ from pluvio.functions.cells import bronze_file_name
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SCHEMA = "archive string, member_index int, member_name string, size bigint"
-CONTENT_SCHEMA = "archive string, member_index int, content binary"
+CONTENT_SCHEMA = (
+    "archive string, member_index int, member_name string, station_id string, municipio string, content binary"
+)
 # Extracted members are emitted in batches of this many rows to bound task memory.
 EMIT_BATCH = 16
 
@@ -44,19 +43,41 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["archive", "member_index", "member_name", "size"])
 
 
-def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content, wanted in zip(pdf["path"], pdf["content"], pdf["wanted"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                infos = z.infolist()
-                for i in sorted(int(x) for x in wanted):
-                    rows.append((path, i, z.read(infos[i])))
-                    if len(rows) >= EMIT_BATCH:
-                        yield pd.DataFrame(rows, columns=["archive", "member_index", "content"])
-                        rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["archive", "member_index", "content"])
+def _read_members(municipios: Broadcast, every: bool):
+    columns = ["archive", "member_index", "member_name", "station_id", "municipio", "content"]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = municipios.value
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                taken = set()
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for i, info in enumerate(z.infolist()):
+                        stations = sorted(known.keys() & info.filename.split("_")[1:-1])
+                        wanted = stations[:1] if every else [s for s in stations if s not in taken]
+                        taken.update(wanted)
+                        data = z.read(info) if wanted else b""
+                        rows += [(path, i, info.filename, s, known[s], data) for s in wanted]
+                        if len(rows) >= EMIT_BATCH:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+
+    return read
+
+
+def station_members(archives: DataFrame, catalog: DataFrame, every: bool = False) -> DataFrame:
+    """Inflated members of catalog stations: (archive, member_index, member_name, station_id,
+    municipio, content).
+
+    The first member of each station in each archive or, with `every`, each member that
+    names a station, under the smallest code it names.
+    """
+    names = {r.station_id: r.municipio for r in catalog.groupBy("station_id").agg(F.min("municipio").alias("municipio")).collect()}
+    municipios = archives.sparkSession.sparkContext.broadcast(names)
+    return archives.select("path", "content").mapInPandas(_read_members(municipios, every), CONTENT_SCHEMA)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -108,25 +129,8 @@ def extract_archives(archives: DataFrame, catalog: DataFrame) -> DataFrame:
     Returns (archive, station_id, member_name, file_name, content); file_name is
     `<station_id>_<municipio>_raw.csv` with spaces and '/' as '_'.
     """
-    members = archive_members(archives)
-    chosen = chosen_members(members, catalog)
-    wanted = chosen.groupBy("archive").agg(F.collect_list("member_index").alias("wanted"))
-    with_content = archives.select("path", "content").join(
-        wanted.withColumnRenamed("archive", "path"), "path", "inner"
-    )
-    contents = with_content.mapInPandas(_read_members, CONTENT_SCHEMA)
-    names = members.select("archive", "member_index", "member_name")
-    return (
-        chosen.join(names, ["archive", "member_index"], "inner")
-        .join(catalog.select("station_id", "municipio"), "station_id", "inner")
-        .join(contents, ["archive", "member_index"], "inner")
-        .select(
-            "archive",
-            "station_id",
-            "member_name",
-            bronze_file_name(F.col("station_id"), F.col("municipio")).alias("file_name"),
-            "content",
-        )
+    return station_members(archives, catalog).select(
+        "archive", "station_id", "member_name", bronze_file_name("station_id", "municipio").alias("file_name"), "content"
     )
 
 
@@ -143,6 +147,8 @@ def _write_files(folder: str):
             out = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 target = f"{base.rstrip('/')}/{name}"
+                if "/" in name:
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target) as f:
                     f.write(content)
                 out.append((name, f"{folder.rstrip('/')}/{name}", len(content)))
@@ -152,7 +158,8 @@ def _write_files(folder: str):
 
 
 def land_bronze_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each (file_name, content) row as a file in `folder` from the executors.
+    """Write each (file_name, content) row as a file in `folder` from the executors; a name
+    may lead through subfolders.
 
     Returns (file_name, path, length) of what was written; writing the same rows
     again replaces the files with the same bytes.

@@ -9,6 +9,8 @@ the same rows.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructType
@@ -16,6 +18,14 @@ from pyspark.sql.types import DateType, DoubleType, StructType
 CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# An empty field is null and a quoted empty one is empty text; reading tells them apart only
+# with a null value that no text has.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
+# What Spark reports for a copy that is missing, empty or damaged.
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE")
+# A failed task reaches Python as the JVM's own error.
+FAILURES = (PySparkException, Py4JJavaError)
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a layer as Snappy Parquet, replacing an earlier copy. Errors propagate,
@@ -62,27 +72,37 @@ def from_locale_text(df: DataFrame, schema: StructType) -> DataFrame:
 
 def read_locale_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a semicolon CSV with decimal comma into `schema` (columns bound by name)."""
-    text = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    text = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
     return from_locale_text(text, schema)
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType, csv_path: str | None = None) -> DataFrame:
-    """Read a layer from Parquet, or from its CSV twin when the Parquet copy is
-    missing or unreadable. Fails when neither copy reads."""
+def _is_unreadable(error: Exception) -> bool:
+    return any(f"[{condition}" in str(error) for condition in UNREADABLE)
+
+
+def read_layer(spark: SparkSession, path: str, schema: StructType, csv_path: str | None = None,
+               verify: bool = False) -> DataFrame:
+    """Read a layer from Parquet, or from its CSV twin when the Parquet copy is missing or
+    its files cannot be opened. Fails when neither copy reads; other errors surface.
+
+    With `verify` every page is read once before the copy is trusted, so that damage within
+    a file leads to the twin as well.
+    """
     csv_path = csv_path or f"{path.rstrip('/')}_csv"
     try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the footer: a missing or corrupt copy fails here
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    except Exception:
-        try:
-            df = read_locale_csv(spark, csv_path, schema)
-            df.schema
-            return df
-        except Exception as csv_error:
-            raise RuntimeError(
-                f"neither the Parquet copy {path!r} nor the CSV twin {csv_path!r} can be read"
-            ) from csv_error
+        df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if verify:
+            df.write.format("noop").mode("overwrite").save()
+        return df
+    except FAILURES as error:
+        if not _is_unreadable(error):
+            raise
+    try:
+        return read_locale_csv(spark, csv_path, schema)
+    except FAILURES as error:
+        if not _is_unreadable(error):
+            raise
+        raise RuntimeError(f"neither the Parquet copy {path!r} nor the CSV twin {csv_path!r} can be read") from error
 
 
 def write_layer(df: DataFrame, path: str, with_csv: bool = True) -> None:

@@ -33,11 +33,12 @@ LANDED_COLUMNS = [
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed `hourly` struct (null when unreadable) and `readable`."""
-    # Parsed as the only entry of a list, a body with anything after its object is invalid.
+    # Parsed as the only entry of a list and as a field, a body with anything after its object
+    # is invalid in one of them.
     entries = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{BODY_SCHEMA}>>")
-    parsed = payloads.withColumn(
-        "h", F.when((F.col("status_code") == 200) & (F.size(entries) == 1), F.get(entries, 0)["hourly"])
-    )
+    field = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body struct<hourly struct<time array<string>>>")
+    valid = (F.size(entries) == 1) & field["body"]["hourly"].isNotNull()
+    parsed = payloads.withColumn("h", F.when((F.col("status_code") == 200) & valid, F.get(entries, 0)["hourly"]))
     return parsed.withColumn("readable", F.coalesce(F.col("h.time").isNotNull(), F.lit(False)))
 
 

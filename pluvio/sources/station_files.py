@@ -196,14 +196,19 @@ def hourly_rows(files: DataFrame, catalog: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def silver_from_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Daily facts, one row per usable file and date, with the file's identity.
+def daily_by_file(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily facts, one row per usable file (`path`) and date, with the file's identity.
 
-    Two files for one station and day give two rows. The identity columns depend on
-    the file only, so they ride along as grouping keys instead of a second join.
+    The identity columns depend on the file only, so they ride along as grouping keys
+    instead of a second join.
     """
     daily = hourly_rows(files, catalog).groupBy("path", "date", *IDENTITY).agg(*daily_aggregates())
-    return daily.select(*SILVER_COLUMNS)
+    return daily.select("path", *SILVER_COLUMNS)
+
+
+def silver_from_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily facts of all usable files. Two files for one station and day give two rows."""
+    return daily_by_file(files, catalog).drop("path")
 
 
 def unusable_files(files: DataFrame) -> DataFrame:

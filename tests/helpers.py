@@ -41,3 +41,15 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, rel: float = 1e-12) -> Non
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=rel), (c, ra, rb)
             else:
                 assert str(x) == str(y), (c, ra, rb)
+
+
+CATALOG_SCHEMA = "station_id string, codigo_ibge bigint, municipio string, lat double, lon double"
+
+
+def station_file(code: str | None, temps: dict[str, int]) -> bytes:
+    """A made-up station file with one hourly row for each date."""
+    lines = ["REGIAO:;S", "UF:;RS", "ESTACAO:;TESTE", f"CODIGO (WMO):;{code}" if code else "SITUACAO:;Operante", "LATITUDE:;-31",
+             "LONGITUDE:;-52", "ALTITUDE:;10", "FUNDACAO:;2020",
+             "Data;Hora;PRECIPITAÇÃO;PRESSAO ATMOSFERICA;RADIACAO;TEMPERATURA DO AR;MÁXIMA;MÍNIMA;UMIDADE RELATIVA;VENTO, VELOCIDADE;"]
+    lines += [f"{day};0000;0,2;1010;;{t};{t};{t};80;2;" for day, t in temps.items()]
+    return ("\n".join(lines) + "\n").encode("latin-1")
