@@ -61,14 +61,14 @@ def format_conversations(
     """Render each maximal conversation as one text: `conv_id`, `n_turns`, `text`.
 
     A turn becomes opening, role, line feed, text, closing, line feed. Markers that occur
-    inside a logged text get a space after their first character, so no text can forge a
-    turn. A null role is `user`, a null text is empty.
+    inside a logged text or role get a space after their first character, so neither can
+    forge a turn. A null role is `user`, a null text is empty.
     """
     keep = maximal_conversations(turns).withColumnRenamed("conv_id", "keep_id")
-    body = F.coalesce("text", F.lit(""))
+    body, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit("user"))
     for marker in (opening, closing):
-        body = F.replace(body, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
-    line = F.concat(F.lit(opening), F.coalesce("role", F.lit("user")), F.lit("\n"), body, F.lit(closing + "\n"))
+        body, role = (F.replace(c, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}")) for c in (body, role))
+    line = F.concat(F.lit(opening), role, F.lit("\n"), body, F.lit(closing + "\n"))
     rows = turns.select("conv_id", "turn", "role", "text").dropDuplicates()
     return (
         rows.join(keep, F.col("conv_id").eqNullSafe(F.col("keep_id")))
