@@ -259,7 +259,7 @@ def score_stored_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 #: Boosted-tree settings to choose from: rounds, depth and learning rate. The first is the default.
-BOOSTED_SETTINGS = [(120, 4, 0.04), (40, 4, 0.12), (40, 3, 0.12), (25, 5, 0.15)]
+BOOSTED_SETTINGS = [(120, 4, 0.04), (20, 4, 0.2), (20, 3, 0.2), (10, 5, 0.3)]
 #: Training rows from this date on choose the setting.
 VALIDATION_START = dt.date(2026, 5, 1)
 
