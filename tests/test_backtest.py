@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import features, models, prep, replay, walkforward
 from pluvio.operators.daily import silver_from_hourly
-from pluvio.plans import backtest
+from pluvio.plans import backtest, training
 from pluvio.plans.layers import feed_gold
 from pluvio.schemas import GOLD_COLUMNS
 from pluvio.sources.feed import upsert_hourly_feed
@@ -71,3 +71,14 @@ def test_months_without_rows_or_labels(gold):
     last = found[months[2]]
     assert last.test_rows > 0 and 0 <= last.auc <= 1 and 0 < last.brier < 1
     assert last.train_rows == gold.where("date < '2026-08-01'").count()
+
+
+def test_settings_are_chosen_on_past_rows(gold, tmp_path):
+    settings = [(3, 2, 0.3), (1, 1, 0.1)]
+    # Half of the holdout's days are moved two months back, where the settings are chosen.
+    moved = (F.col("date") >= F.lit(prep.CUTOFF)) & (F.dayofmonth("date") % 2 == 0)
+    shifted = gold.withColumn("date", F.when(moved, F.add_months("date", -2)).otherwise(F.col("date")))
+    found = training.tune(shifted, f"{tmp_path}/bundle", settings).collect()
+    (chosen,) = [r for r in found if r.chosen]
+    assert chosen.validation_auc == max(r.validation_auc for r in found) and chosen.holdout_auc is not None
+    assert all(r.holdout_auc is None and r.holdout_f1 is None for r in found if not r.chosen)
