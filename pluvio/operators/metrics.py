@@ -21,6 +21,17 @@ def f1_at_threshold(scored: DataFrame, groups: list[str], threshold: float = THR
     return c.select(*groups, F.coalesce(F.try_divide(F.lit(2.0) * F.col("tp"), den), F.lit(0.0)).alias("f1"))
 
 
+def counts_by_percent(scored: DataFrame) -> DataFrame:
+    """(percent, label, rows): how many rows first fail at the threshold after `percent` / 100.
+
+    The whole percent below a probability may be one off in floating point, so its
+    neighbours are compared with the probability itself.
+    """
+    p, floor = F.col("probability"), F.floor(F.col("probability") * 100).cast("int")
+    percent = F.when(p >= (floor + 1) / 100, floor + 1).when(p < floor / 100, floor - 1).otherwise(floor)
+    return scored.groupBy(percent.alias("percent"), "label").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def leaderboard(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per model: ROC-AUC and F1 at the threshold, 4 decimals, best AUC first.
 

@@ -11,32 +11,32 @@ along.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators.daily import catalog_identity, daily_aggregates
 from pluvio.operators.features import all_station_features, drop_incomplete
-from pluvio.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from pluvio.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SILVER_MEASURES
 from pluvio.sources.feed import KEY, clean_winners, keyed_feed, winner_struct
 
 #: Rows before a day that its window features reach back to.
 REACH = 7
 NIGHT = ("station_id", "night")
+#: A night after all others, in days since 1970.
+NEVER = 2**31 - 1
 
 
-def day_versions(raw: DataFrame, catalog: DataFrame, first: dt.datetime, nights: int) -> DataFrame:
-    """Silver rows with the nights they held: `since` up to but not including `until`.
+def daily_versions(landed: DataFrame, end: int) -> DataFrame:
+    """Daily aggregates of each station-day for every night on which one of its hours changed.
 
-    Night 0 is at `first` (UTC) and the others follow daily; rows that landed after the
-    last night are not known on any.
+    `landed` holds keyed feed rows and `since`, the first night that knew them. A version
+    holds from `since` up to but not including `until`, which is `end` for the last.
     """
-    day = 86400
-    late = F.unix_micros("ingested_at") / 1e6 - F.lit(first.replace(tzinfo=dt.timezone.utc).timestamp())
-    landed = keyed_feed(raw).withColumn("since", F.greatest(F.ceil(late / day), F.lit(0)).cast("int")).where(F.col("since") <= nights)
     # A later night's winner landed later, so it always replaces the earlier one.
     winners = landed.groupBy(*KEY, "since").agg(F.max(winner_struct()).alias("w")).repartition("station_id", "date")
-    replaced = F.lead("since", 1, nights + 1).over(Window.partitionBy(*KEY).orderBy("since"))
+    replaced = F.lead("since", 1, end).over(Window.partitionBy(*KEY).orderBy("since"))
     changes = F.collect_set("since").over(Window.partitionBy("station_id", "date"))
     held = winners.select("*", replaced.alias("until"), changes.alias("changes"))
     versions = F.filter("changes", lambda night: (night >= F.col("since")) & (night < F.col("until")))
@@ -44,7 +44,44 @@ def day_versions(raw: DataFrame, catalog: DataFrame, first: dt.datetime, nights:
     hourly = clean_winners(held, keep=("since",))
     daily = hourly.groupBy("station_id", "date", "since").agg(*daily_aggregates())
     next_version = Window.partitionBy("station_id", "date").orderBy("since")
-    daily = daily.withColumn("until", F.lead("since", 1, nights + 1).over(next_version))
+    return daily.withColumn("until", F.lead("since", 1, end).over(next_version))
+
+
+def silver_history(raw: DataFrame) -> DataFrame:
+    """Every version of each station-day's measures, with the nights that knew it.
+
+    A night is 00:00 UTC of a date and knows what landed until then. `known_from` is a
+    version's first night and `known_until` the next version's, null for the newest. A
+    delivery that changes no measure starts no version; values that return later do.
+    """
+    night = F.expr("CAST((unix_micros(ingested_at) + 86399999999) DIV 86400000000 AS INT)")
+    daily = daily_versions(keyed_feed(raw).withColumn("since", night), NEVER)
+    in_order = Window.partitionBy("station_id", "date").orderBy("since")
+
+    def differs(c: str) -> Column:
+        # Means may differ in their last digits by the order in which they were summed.
+        before = F.lag(c).over(in_order)
+        apart = F.abs(F.col(c) - before) > 1e-9 * F.greatest(F.lit(1.0), F.abs(c))
+        return (F.col(c).isNull() != before.isNull()) | F.coalesce(apart, F.lit(False))
+
+    changed = functools.reduce(Column.__or__, [differs(c) for c in SILVER_MEASURES], F.row_number().over(in_order) == 1)
+    versions = daily.withColumn("changed", changed).where("changed")
+    return versions.select(
+        "station_id", "date", F.date_from_unix_date("since").alias("known_from"),
+        F.date_from_unix_date(F.lead("since").over(in_order)).alias("known_until"), *SILVER_MEASURES,
+    )
+
+
+def day_versions(raw: DataFrame, catalog: DataFrame, first: dt.datetime, nights: int) -> DataFrame:
+    """Silver rows with the nights they held: `since` up to but not including `until`.
+
+    Night 0 is at `first` (UTC) and the others follow daily; rows that landed after the
+    last night are not known on any.
+    """
+    day = 86400
+    late = F.unix_micros("ingested_at") / 1e6 - F.lit(first.replace(tzinfo=dt.timezone.utc).timestamp())
+    landed = keyed_feed(raw).withColumn("since", F.greatest(F.ceil(late / day), F.lit(0)).cast("int")).where(F.col("since") <= nights)
+    daily = daily_versions(landed, nights + 1)
     return catalog_identity(daily, catalog).select(*SILVER_COLUMNS, "since", "until")
 
 

@@ -10,14 +10,14 @@ from pluvio.schemas import GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from pluvio.sources import archives, layers, station_files
 
 
-def landed_sources(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
-    """All station files below `folder`, loose or in a ZIP, as (path, content).
+def station_sources(landed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All station files of landed (path, content) rows, loose or in a ZIP, as (path, content).
 
     A member's path is its archive's, a null character, its place in the archive and
     `<station_id>_.csv`. Paths therefore sort by archive, then by place, and a member whose
     text has no station code takes the one that its name held.
     """
-    landed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "content")
+    landed = landed.select("path", "content")
     zipped = F.lower("path").endswith(".zip")
     members = archives.station_members(landed.where(zipped), catalog, every=True)
     place = F.lpad(F.col("member_index").cast("string"), 10, "0")
@@ -37,7 +37,7 @@ def backfill(spark: SparkSession, folder: str, catalog: DataFrame, out: str) ->
     Files and members that cannot be used are listed in `unusable_files` with the columns
     they lack. Fails when nothing can be used. Running it again gives the same rows.
     """
-    sources = landed_sources(spark, folder, catalog)
+    sources = station_sources(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder), catalog)
     audit = station_files.bronze_file_audit(sources)
     listed = F.translate("path", "\0", "!").alias("path")
     layers.write_parquet(audit.select(listed, "eligible", "line_count", "missing", "usable"), f"{out}/audit")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, prepare_session, read_table, shared_dir
-from pluvio.operators import features, gapfill, reports
-from pluvio.plans import medallion
+from pluvio.operators import features, gapfill, neighbours, replay, reports, servicegaps
+from pluvio.plans import everything, medallion
 from pluvio.plans.layers import catalog, feed_gold, feed_hourly, feed_silver
 from pluvio.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from pluvio.sources import archives, crops, feed, layers, payloads, station_files
@@ -106,6 +106,24 @@ def read_layer_fallback(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_layer(spark, path, GOLD_SCHEMA, verify=True)
 
 
+def silver_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every nightly version of each station-day's measures, written as the history table."""
+    prepare_session(spark)
+    path = f"{new_output_dir(spark, 'silver_history')}/history"
+    layers.write_parquet(replay.silver_history(read_table(spark, root, "hourly_obs")), path)
+    return spark.read.parquet(path)
+
+
+def rain_gauge_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and month, its rain beside its nearest neighbours'."""
+    stations = catalog(spark, root)
+    path = f"{new_output_dir(spark, 'gauge_check')}/measured_days"
+    layers.write_parquet(neighbours.measured_days(feed_hourly(spark, root), stations), path)
+    measured = spark.read.parquet(path)
+    placed = stations.join(measured, "station_id", "left_semi").dropDuplicates(["station_id"])
+    return neighbours.rain_gauge_check(measured, neighbours.nearest_stations(placed))
+
+
 # ---------------------------------------------------------------- gold reports
 def latest_observation(spark: SparkSession, root: str) -> DataFrame:
     return features.latest_observation(feed_gold(spark, root))
@@ -269,6 +287,20 @@ def fill_feed_gaps_from_service(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def gold_from_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Gold from archives, station files, the feed and the weather service together."""
+    landed = read_table(spark, root, "station_archives").unionByName(_files(spark, root))
+    service = gapfill.service_hours_utc(payloads.newest_service_hours(_payloads(spark, root)))
+    out = new_output_dir(spark, "all_sources")
+    return everything.build(spark, landed, read_table(spark, root, "hourly_obs"), service, catalog(spark, root), out)
+
+
+def plan_service_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The weather-service requests that are still needed to close the feed's rain gaps."""
+    landed = payloads.land_hourly_payloads(_payloads(spark, root))
+    return servicegaps.open_rain_periods(feed_hourly(spark, root), landed, catalog(spark, root))
+
+
 def combined_silver(spark: SparkSession, root: str) -> DataFrame:
     """Daily facts of the three sources, matched by column name, tagged with `source`."""
     cat = catalog(spark, root)

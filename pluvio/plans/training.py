@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from pluvio.config import new_output_dir, read_table
 from pluvio.operators import features as feat
-from pluvio.operators import forecast, metrics, models, prep
+from pluvio.operators import featurewatch, forecast, metrics, models, prep
 from pluvio.operators.ranking import exact_auc
 from pluvio.plans.layers import feed_gold
 from pluvio.schemas import GOLD_SCHEMA
 
+#: Training rows from this date on choose settings and thresholds.
+VALIDATION_START = dt.date(2026, 5, 1)
 MODEL_NAMES = {"lr": "Logistic Regression", "rf": "Random Forest", "gbt": "Boosted Trees"}
 
 
@@ -258,10 +260,71 @@ def score_stored_gold(spark: SparkSession, root: str) -> DataFrame:
     return score_gold_table(spark, f"{out}/gold", f"{out}/bundle", f"{out}/forecasts")
 
 
+# ---------------------------------------------------------------- threshold and drift
+def _f1(tp: int, fp: int, fn: int) -> float:
+    return 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+
+
+def _outcomes(scored: DataFrame | None) -> list[tuple[int, int, int, int]]:
+    """(tp, fp, fn, tn) at thresholds of 1 to 99 percent."""
+    # One number per label and whole percent.
+    found = [] if scored is None else [(r.percent, r.label, r.rows) for r in metrics.counts_by_percent(scored).collect()]
+
+    def rows(label: int, rain: bool, threshold: int) -> int:
+        return sum(n for percent, of, n in found if of == label and (percent >= threshold) == rain)
+
+    return [(rows(1, True, t), rows(0, True, t), rows(1, False, t), rows(0, False, t)) for t in range(1, 100)]
+
+
+def calibrate_rain_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Choose the forest's rain threshold on past rows and show all thresholds on the holdout."""
+    return calibrate(stored_gold(spark, root), f"{new_output_dir(spark, 'calibrated')}/forest")
+
+
+def calibrate(gold: DataFrame, bundle: str) -> DataFrame:
+    """One row per threshold of 1 to 99 percent, exactly one of them chosen.
+
+    A forest trained on the rows before VALIDATION_START is scored on the other training rows;
+    the best F1 there decides, then nearness to the served 30 percent, then the smaller one.
+    The forest trained on all training rows gives the holdout's counts and is saved with the
+    chosen threshold. Without rows to train on or to score, counts and F1 are 0, and nothing
+    is saved if there are no training rows at all.
+    """
+    past, recent = F.col("date") < F.lit(prep.CUTOFF), F.col("date") >= F.lit(VALIDATION_START)
+
+    def fitted(train: DataFrame, test: DataFrame):
+        if train.isEmpty():
+            return None, None, None
+        prepared = prep.fit_preparation(train)
+        forest = models.fit_random_forest(prep.feature_matrix(train.withColumn("split", F.lit("train")), prepared))
+        return prepared, forest, models.score(forest, prep.feature_matrix(test.withColumn("split", F.lit("test")), prepared))
+
+    *_, validated = fitted(gold.where(past & ~recent), gold.where(past & recent))
+    validation = [_f1(tp, fp, fn) for tp, fp, fn, _ in _outcomes(validated)]
+    chosen = min(range(1, 100), key=lambda t: (-validation[t - 1], abs(t - 100 * models.THRESHOLD), t))
+    prepared, forest, scored = fitted(gold.where(past), gold.where(~past))
+    if forest is not None:
+        models.save_bundle(gold.sparkSession, models.bundle_pipeline(prepared, forest), prepared, bundle, chosen / 100)
+    rows = [(t, validation[t - 1], t == chosen, tp, fp, fn, tn, _f1(tp, fp, fn)) for t, (tp, fp, fn, tn) in enumerate(_outcomes(scored), 1)]
+    return gold.sparkSession.createDataFrame(rows, "threshold_pct int, validation_f1 double, chosen boolean, tp bigint, fp bigint, "
+                                                   "fn bigint, tn bigint, holdout_f1 double")
+
+
+def monthly_feature_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per month and feature, then report medians and drift from these alone."""
+    path = f"{new_output_dir(spark, 'feature_watch')}/summaries"
+    add_months(feed_gold(spark, root), path)
+    return featurewatch.feature_watch(spark.read.parquet(path))
+
+
+def add_months(gold: DataFrame, path: str) -> None:
+    """Store the summaries of the months in `gold`, replacing those of the same months only."""
+    summaries = featurewatch.monthly_summaries(gold)
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
 #: Boosted-tree settings to choose from: rounds, depth and learning rate. The first is the default.
 BOOSTED_SETTINGS = [(120, 4, 0.04), (20, 4, 0.2), (20, 3, 0.2), (10, 5, 0.3)]
-#: Training rows from this date on choose the setting.
-VALIDATION_START = dt.date(2026, 5, 1)
 
 
 def tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:

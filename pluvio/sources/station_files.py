@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.cells import clean_numeric, code_from_file_name, last_path_segment, parse_number, parse_obs_date
+from pluvio.functions.cells import clean_numeric, code_from_file_name, last_path_segment, parse_number, parse_obs_date, parse_obs_hour
 from pluvio.operators.daily import (
     DEFAULT_ALTITUDE,
     DEFAULT_CODIGO_IBGE,
@@ -43,6 +43,8 @@ ROLE_KEYWORDS = {
     "wind": ["VENTO, VELOCIDADE"],
 }
 ROLES = ["date"] + list(ROLE_KEYWORDS)
+# Daily facts don't need the hour, so a file without this column is still usable.
+HOUR_KEYWORD = "Hora"
 
 META_CODE_KEY = "CODIGO (WMO)"
 META_NAME_KEY = "ESTACAO"
@@ -72,8 +74,8 @@ def _meta_value(key: str) -> Column:
 
 
 def _role_match(role: str, name: Column) -> Column:
-    if role == "date":
-        return name.contains(DATE_KEYWORD)
+    if role in ("date", "hour"):
+        return name.contains(DATE_KEYWORD if role == "date" else HOUR_KEYWORD)
     up = F.upper(name)
     cond = None
     for kw in ROLE_KEYWORDS[role]:
@@ -101,7 +103,7 @@ def described_files(files: DataFrame) -> DataFrame:
         _meta_value("LATITUDE").alias("meta_lat"),
         _meta_value("LONGITUDE").alias("meta_lon"),
         _meta_value("ALTITUDE").alias("meta_alt"),
-        *[_role_index(r).alias(f"idx_{r}") for r in ROLES],
+        *[_role_index(r).alias(f"idx_{r}") for r in [*ROLES, "hour"]],
     )
     missing = F.array_sort(
         F.filter(
@@ -175,10 +177,11 @@ def hourly_rows(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly rows of the usable files with the file's identity and cleaned cells.
 
     Blank lines are skipped, repeated lines count twice, rows without a valid date
-    are dropped. The line array is not carried into the exploded rows.
+    are dropped. `hour` is null where the file names no hour column. The line array is not
+    carried into the exploded rows.
     """
     desc = _identity(described_files(files).where("usable"), catalog)
-    idx = [f"idx_{r}" for r in ROLES]
+    idx = [f"idx_{r}" for r in [*ROLES, "hour"]]
     rows = desc.select(
         "path", *IDENTITY, *idx,
         F.explode(F.slice("lines", HEADER_LINE + 1, F.greatest(F.size("lines"), F.lit(1)))).alias("line"),
@@ -192,10 +195,18 @@ def hourly_rows(files: DataFrame, catalog: DataFrame) -> DataFrame:
         "path",
         *IDENTITY,
         parse_obs_date(cell("date")).alias("date"),
+        parse_obs_hour(cell("hour")).alias("hour"),
         *[clean_numeric(cell(r)).alias(r) for r in ROLE_KEYWORDS],
     ).where(F.col("date").isNotNull())
 
 
+def newest_identity(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One identity per station with a usable file: that of the file with the greatest path."""
+    described = _identity(described_files(files).where("usable").drop("lines"), catalog)
+    best = F.max_by(F.struct(*IDENTITY[1:]), "path").alias("identity")
+    return described.groupBy("station_id").agg(best).select("station_id", "identity.*")
+
+
 def daily_by_file(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily facts, one row per usable file (`path`) and date, with the file's identity.
 
