@@ -112,6 +112,10 @@ def _places(length: int) -> np.ndarray:
     return _ORDERS[np.arange(SAMPLES), (_ORDERS < length).sum(axis=1) - 1]
 
 
+#: Members of a band's largest class that the others are compared with before they meet all.
+TYPICAL = 8
+
+
 @F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """A text's fingerprint; null counts as empty, equal texts have equal fingerprints."""
@@ -145,8 +149,8 @@ def with_classes(prints: DataFrame, bands: int = 20, width: int = 7, at_least: f
     """Add `class_id` to the documents: the smallest id that their near copies lead to.
 
     Each band is a fixed random choice of `width` samples of one walk. Documents that agree on one are
-    first compared with the smallest id there; then those still in different classes are
-    compared with each other, so every pair of a band is either compared or already in one
+    first compared with the smallest id there, then with typical members of the band's largest
+    class; those still in different classes are compared with each other, so every pair of a band is either compared or already in one
     class. `prints` needs doc_id and fingerprint. Equal fingerprints are one class. Empty texts
     are classes of their own; a document without an id joins the class of an equal fingerprint.
     """
@@ -159,12 +163,26 @@ def with_classes(prints: DataFrame, bands: int = 20, width: int = 7, at_least: f
     heads = rows.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
     rows = rows.join(heads, "band").checkpoint()
     found = _alike(rows.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")), distinct, at_least).checkpoint()
-    grouped = rows.join(components(found), "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
-    sizes = grouped.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    open_rows = grouped.join(largest, "band")
-    # Only members outside a band's largest class meet the others.
-    outside = open_rows.where(F.col("class") != F.col("main.class")).select("band", F.col("id").alias("one"), F.col("class").alias("class_one"))
+    before = math.inf
+    while True:
+        grouped = rows.join(components(found), "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")).checkpoint()
+        sizes = grouped.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("members"))
+        open_rows = grouped.join(largest.where("classes > 1"), "band")
+        outside = open_rows.where(F.col("class") != F.col("main.class"))
+        left = outside.agg(F.sum("members")).first()[0] or 0
+        # Typical members are no longer worth asking once they settle less than half of the pairs.
+        if left == 0 or left > before / 2:
+            break
+        before = left
+        # Members of a large group of copies may be unlike its smallest id, but rarely unlike all of these.
+        order = [F.min(F.struct(F.xxhash64("id", F.lit(n)), "id"))["id"] for n in range(TYPICAL)]
+        typical = open_rows.where(F.col("class") == F.col("main.class")).groupBy("band").agg(F.array_distinct(F.array(*order)).alias("typical"))
+        asked = outside.join(typical, "band").select("id", F.explode("typical").alias("other"))
+        linked = _alike(asked.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), distinct, at_least)
+        found = found.unionByName(linked).checkpoint()
+    # Only members outside a band's largest class are left to meet the others.
+    outside = outside.select("band", F.col("id").alias("one"), F.col("class").alias("class_one"))
     meets = outside.join(open_rows, "band").where((F.col("class") != F.col("class_one")) & (F.col("id") != F.col("one")))
     rest = _alike(meets.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")), distinct, at_least)
     classes = distinct.join(components(found.unionByName(rest)), "id", "left").select("fingerprint", F.coalesce("component", "id").alias("class_id"))
