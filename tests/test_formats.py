@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pluvio.functions.cells import clean_cells, clean_numeric
 from pluvio.sources import crops, layers, payloads, station_files
 
 
@@ -33,3 +34,13 @@ def test_csv_twin_keeps_spaces(spark, scratch_dir):
     layers.write_layer(spark.createDataFrame([(" A ",), ("B",)], schema), f"{scratch_dir}/layer")
     twin = layers.read_locale_csv(spark, f"{scratch_dir}/layer_csv", schema)
     assert {r.name for r in twin.where(F.length("name") > 0).collect()} == {" A ", "B"}
+
+
+def test_each_cell_is_parsed_once(spark):
+    # Made-up cells of every kind.
+    cells = spark.createDataFrame([("1,5",), (" -9999 ",), ("-9999,0",), ("",), ("1d",), ("NaN",), (None,), (".5",)], "a string")
+    cleaned = clean_cells(cells.withColumn("b", F.col("a")), ["a", "b"])
+    assert [r.a for r in cleaned.collect()] == [1.5, None, None, None, None, None, None, 0.5]
+    assert [r.b for r in cleaned.collect()] == [r[0] for r in cells.select(clean_numeric("a")).collect()]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("cast(") == 2

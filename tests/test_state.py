@@ -14,6 +14,7 @@ from pluvio.config import read_table
 from pluvio.functions.cells import exact_sum
 from pluvio.operators import merge
 from pluvio.plans import incremental, jobs, training
+from pluvio.plans.layers import feed_silver
 from pluvio.schemas import FEED_MEASURES
 from pluvio.sources.feed import feed_latency_profile
 from tests.helpers import assert_same_rows
@@ -92,3 +93,8 @@ def test_anomalies_of_a_week_sum_to_zero(spark, data_dir):
     got = jobs.station_daily_anomalies(spark, f"{data_dir}/sf0.001")
     sums = got.groupBy("station_id", F.weekofyear("date")).agg(F.sum("temp_anomaly").alias("t"), F.count("temp_avg").alias("n"), F.max("temp_days").alias("days"))
     assert sums.where("abs(t) > 1e-6 OR n <> days").count() == 0
+
+
+def test_the_feed_is_shuffled_once_by_station_day(spark, data_dir):
+    plan = feed_silver(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
