@@ -1,10 +1,14 @@
 """Keyed merges into Parquet tables: the current feed readings, silver and gold.
 
-Tables are partitioned by a hash bucket of `station_id`. A merge recomputes only the
-buckets holding stations touched by newly landed rows and replaces exactly those
-partitions (dynamic partition overwrite); other partitions are not rewritten. New
-partition contents are checkpointed into the session's shared checkpoint folder
-before the overwrite, since Spark cannot overwrite files the same plan still reads.
+The hourly readings are a log: each merge adds the winners of its own rows and rewrites
+none, so a merge costs what it lands, not what has landed before. The current reading of a
+station-hour is the greatest in the log.
+
+The daily tables are partitioned by a hash bucket of `station_id`. A merge recomputes only
+the buckets holding stations touched by newly landed rows and replaces exactly those
+partitions (dynamic partition overwrite); other partitions are not rewritten. Contents that
+replace older ones are checkpointed into the session's shared checkpoint folder before the
+overwrite, since Spark cannot overwrite files the same plan still reads.
 
 Every merge is idempotent: the current reading of a station-hour is a maximum under
 a total order, and silver and gold rows of touched keys are recomputed from the
@@ -14,6 +18,8 @@ failure, leaves the tables unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +27,12 @@ from pyspark.sql import functions as F
 from pluvio.operators.daily import silver_from_hourly
 from pluvio.operators.features import build_gold
 from pluvio.schemas import GOLD_COLUMNS, HOURLY_FEED_SCHEMA, SILVER_COLUMNS
-from pluvio.sources.feed import KEY, clean_winners, feed_winners, keyed_feed, station_quality_gate
+from pluvio.sources.feed import by_station_day, clean_winners, current_winners, feed_winners, station_quality_gate
 
 BUCKETS = 32
 PART = "part"
+#: Partition of the log of readings: the merge that added them.
+MERGE = "merge"
 
 
 def bucket_of(station: str | F.Column = "station_id", buckets: int = BUCKETS) -> F.Column:
@@ -52,15 +60,17 @@ def replace_partitions(df: DataFrame, path: str, parts: list[int]) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     markers = spark.createDataFrame([(p,) for p in parts], f"{PART} int")
     df = df.unionByName(markers, allowMissingColumns=True)
-    df.checkpoint(eager=True).write.mode("overwrite").partitionBy(PART).parquet(path)
+    if read_if_there(spark, path) is not None:
+        df = df.checkpoint(eager=True)
+    df.write.mode("overwrite").partitionBy(PART).parquet(path)
 
 
 class FeedStore:
-    """Current hourly readings (raw winners), silver and gold under one folder."""
+    """The log of hourly readings (raw winners), silver and gold under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, buckets: int = BUCKETS):
         self.spark, self.folder, self.catalog, self.buckets = spark, folder.rstrip("/"), catalog, buckets
-        self.readings_path = f"{self.folder}/current_readings"
+        self.readings_path = f"{self.folder}/readings"
         self.silver_path = f"{self.folder}/silver"
         self.gold_path = f"{self.folder}/gold"
         self.quality_path = f"{self.folder}/station_quality"
@@ -75,7 +85,7 @@ class FeedStore:
     def readings(self) -> DataFrame:
         """Current readings; like the tables below, typed and empty before the first merge."""
         found = self._read(self.readings_path)
-        return self._no_readings() if found is None else found.drop(PART)
+        return self._no_readings() if found is None else current_winners(by_station_day(found.drop(MERGE)))
 
     def silver(self) -> DataFrame:
         found = self._read(self.silver_path)
@@ -93,24 +103,29 @@ class FeedStore:
 
     def merge(self, landed_raw: DataFrame, with_gold: bool = True, with_quality: bool = False) -> DataFrame:
         """Merge raw feed rows; returns the touched (station_id, date) keys."""
-        keyed = keyed_feed(landed_raw)
-        touched = keyed.select("station_id", "date").distinct().withColumn(PART, bucket_of("station_id", self.buckets))
-        touched = touched.checkpoint(eager=True)
+        # 1. Readings: add the winners of the new rows to the log.
+        earlier, added = self._read(self.readings_path), f"{MERGE}=m{uuid.uuid4().hex}"
+        feed_winners(landed_raw).write.parquet(f"{self.readings_path}/{added}")
+        new = read_if_there(self.spark, f"{self.readings_path}/{added}")
+        # Stored, so that the planner knows how small the touched days of a small merge are.
+        days = new.select("station_id", "date").distinct().withColumn(PART, bucket_of("station_id", self.buckets))
+        days.write.parquet(f"{self.folder}/touched/{added}")
+        touched = self.spark.read.parquet(f"{self.folder}/touched/{added}")
         # At most `buckets` numbers: as literals they prune the tables' partitions.
         parts = [r[PART] for r in touched.select(PART).distinct().collect()]
+        if not parts:
+            return touched.drop(PART)
         stations = touched.select("station_id").distinct()
 
-        # 1. Current readings: max-merge the new winners into the touched buckets.
-        new_w = feed_winners(landed_raw)
-        old_w = self._read(self.readings_path, parts)
-        merged = new_w if old_w is None else old_w.drop(PART).unionByName(new_w)
-        merged = merged.groupBy(*KEY).agg(F.max("w").alias("w")).withColumn(PART, bucket_of("station_id", self.buckets))
-        replace_partitions(merged, self.readings_path, parts)
-
-        # 2. Silver: recompute the touched station-days from the merged readings.
-        readings = self._read(self.readings_path, parts)
-        days = readings.join(touched.select("station_id", "date"), ["station_id", "date"], "left_semi")
-        fresh = silver_from_hourly(clean_winners(days), self.catalog)
+        def current(keys: DataFrame) -> DataFrame:
+            """Cleaned current readings of the touched stations or days in `keys`."""
+            if earlier is None:
+                return clean_winners(new)
+            old = earlier.drop(MERGE).join(keys, keys.columns, "left_semi")
+            return clean_winners(current_winners(by_station_day(old.unionByName(new))))
+
+        # 2. Silver: recompute the touched station-days from their current readings.
+        fresh = silver_from_hourly(current(touched.select("station_id", "date")), self.catalog)
         old_s = self._read(self.silver_path, parts)
         kept = None if old_s is None else old_s.join(touched.select("station_id", "date"), ["station_id", "date"],
                                                      "left_anti").select(*SILVER_COLUMNS)
@@ -130,8 +145,7 @@ class FeedStore:
 
         # 4. Per-station missing-data share over the station's current readings.
         if with_quality:
-            station_readings = clean_winners(readings.join(stations, "station_id", "left_semi"))
-            q = station_quality_gate(station_readings)
+            q = station_quality_gate(current(stations))
             old_q = self._read(self.quality_path, parts)
             kept_q = None if old_q is None else old_q.join(stations, "station_id", "left_anti").drop(PART)
             new_q = q if kept_q is None else kept_q.unionByName(q)

@@ -95,6 +95,19 @@ def test_anomalies_of_a_week_sum_to_zero(spark, data_dir):
     assert sums.where("abs(t) > 1e-6 OR n <> days").count() == 0
 
 
+def test_a_merge_adds_only_its_own_readings(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    raw = read_table(spark, root, "hourly_obs")
+    store = merge.FeedStore(spark, scratch_dir, read_table(spark, root, "station_catalog"))
+    store.merge(raw, with_gold=False)
+    log = spark.read.parquet(store.readings_path).count()
+    few = raw.where("substr(obs_hour, 1, 2) = '03'")
+    assert few.count() > 0
+    store.merge(few, with_gold=False)
+    assert spark.read.parquet(store.readings_path).count() - log <= few.count()
+    assert_same_rows(store.silver(), jobs.build_silver_from_feed(spark, root).toPandas())
+
+
 def test_the_feed_is_shuffled_once_by_station_day(spark, data_dir):
     plan = feed_silver(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
