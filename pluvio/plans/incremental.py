@@ -19,14 +19,18 @@ from pluvio.streaming import jobs as streams
 LATE_CUTOFF = "2026-06-01 00:00:00"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 64) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `<root>/<name>.parquet`, one file or a folder of them, as a file
-    stream: each new file is new input."""
+    stream: each new file is new input.
+
+    All files that wait form one micro-batch. Each batch revises the tables once, so batches
+    of a fixed number of files would revise them the more often the more files wait.
+    """
     prepare_session(spark)
     schema = read_table(spark, root, name).schema
     # As a pattern the path may name a file; a plain path would have to be a folder.
     path = f"{root.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def _late_merge(spark: SparkSession, root: str, with_gold: bool) -> merge.FeedStore:

@@ -108,6 +108,15 @@ def test_a_merge_adds_only_its_own_readings(spark, data_dir, scratch_dir):
     assert_same_rows(store.silver(), jobs.build_silver_from_feed(spark, root).toPandas())
 
 
+def test_waiting_files_are_taken_in_one_batch(spark, data_dir, scratch_dir):
+    split_table(f"{data_dir}/sf0.001", scratch_dir, "hourly_obs", 70)
+    batches = []
+    stream = incremental.table_stream(spark, scratch_dir, "hourly_obs").writeStream
+    query = stream.foreachBatch(lambda batch, _: batches.append(batch.count())).option("checkpointLocation", f"{scratch_dir}/progress")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [read_table(spark, scratch_dir, "hourly_obs").count()]
+
+
 def test_the_feed_is_shuffled_once_by_station_day(spark, data_dir):
     plan = feed_silver(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
