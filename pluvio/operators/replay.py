@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.daily import catalog_identity, daily_aggregates
 from pluvio.operators.features import all_station_features, drop_incomplete
 from pluvio.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SILVER_MEASURES
-from pluvio.sources.feed import KEY, clean_winners, keyed_feed, winner_struct
+from pluvio.sources.feed import KEY, by_station_day, clean_winners, keyed_feed, winner_struct
 
 #: Rows before a day that its window features reach back to.
 REACH = 7
@@ -35,7 +35,7 @@ def daily_versions(landed: DataFrame, end: int) -> DataFrame:
     holds from `since` up to but not including `until`, which is `end` for the last.
     """
     # A later night's winner landed later, so it always replaces the earlier one.
-    winners = landed.groupBy(*KEY, "since").agg(F.max(winner_struct()).alias("w")).repartition("station_id", "date")
+    winners = by_station_day(landed).groupBy(*KEY, "since").agg(F.max(winner_struct()).alias("w"))
     replaced = F.lead("since", 1, end).over(Window.partitionBy(*KEY).orderBy("since"))
     changes = F.collect_set("since").over(Window.partitionBy("station_id", "date"))
     held = winners.select("*", replaced.alias("until"), changes.alias("changes"))
@@ -85,6 +85,11 @@ def day_versions(raw: DataFrame, catalog: DataFrame, first: dt.datetime, nights:
     return catalog_identity(daily, catalog).select(*SILVER_COLUMNS, "since", "until")
 
 
+def up_to_night(versions: DataFrame, nights: int) -> DataFrame:
+    """The versions that some night up to number `nights` knew, the last ones open-ended."""
+    return versions.where(F.col("since") <= nights).withColumn("until", F.least("until", F.lit(nights + 1)))
+
+
 def newest_gold_by_night(versions: DataFrame, nights: int) -> DataFrame:
     """For every night from 1 and every station in that night's gold: its newest gold row."""
     constant = (F.col("since") == 0) & (F.col("until") == nights + 1)

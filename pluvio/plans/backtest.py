@@ -13,7 +13,7 @@ from pluvio.operators.daily import silver_from_hourly
 from pluvio.operators.features import build_gold
 from pluvio.operators.ranking import exact_auc
 from pluvio.plans import training
-from pluvio.plans.layers import catalog, feed_gold
+from pluvio.plans.layers import catalog
 from pluvio.sources.feed import upsert_hourly_feed
 
 FIRST_MONTH, MONTHS = dt.date(2025, 9, 1), 12
@@ -64,18 +64,19 @@ def replay_nightly_forecasts(spark: SparkSession, root: str) -> DataFrame:
     build_gold(silver_from_hourly(upsert_hourly_feed(landed), stations)).write.parquet(path)
     train = spark.read.parquet(path).where(F.col("date") < F.lit(TRAINING_NIGHT.date()))
     training.save_forest(train, f"{out}/bundle")
-    return replay_forecasts(raw, stations, f"{out}/bundle", feed_gold(spark, root), TRAINING_NIGHT, NIGHTS)
+    return replay_forecasts(raw, stations, f"{out}/bundle", TRAINING_NIGHT, NIGHTS)
 
 
-def replay_forecasts(raw: DataFrame, stations: DataFrame, bundle: str, final_gold: DataFrame, first: dt.datetime,
-                     nights: int) -> DataFrame:
+def replay_forecasts(raw: DataFrame, stations: DataFrame, bundle: str, first: dt.datetime, nights: int) -> DataFrame:
     """Each night's forecast of each station from its newest gold row as known that night.
 
-    `run_date` is the night; `rained` is the label that the row has in `final_gold`, null
-    while the day after it is unknown there.
+    `run_date` is the night; `rained` is the label that the row has in gold built from all
+    rows, null while the day after it is unknown there. That gold comes from each day's
+    newest version, so the feed is read and shuffled once for all nights and the outcome.
     """
-    versions = replay.day_versions(raw, stations, first, nights).checkpoint()
-    known = replay.newest_gold_by_night(versions, nights)
+    versions = replay.day_versions(raw, stations, first, replay.NEVER - 1).checkpoint()
+    known = replay.newest_gold_by_night(replay.up_to_night(versions, nights), nights)
+    final_gold = build_gold(versions.where(F.col("until") == replay.NEVER))
     pipeline, _, threshold = models.load_bundle(raw.sparkSession, bundle)
     scored = models.bundle_probability(pipeline, known)
     truth = final_gold.where("precip_tomorrow IS NOT NULL").select("station_id", "date", F.col("rain_tomorrow").alias("rained"))

@@ -31,6 +31,11 @@ def test_each_night_equals_gold_built_from_what_had_landed(spark, data_dir):
     raw = raw.withColumn("ingested_at", F.when(F.col("obs_date").substr(6, 5) >= "06/20", late).otherwise(F.col("ingested_at"))).cache()
     catalog = spark.read.parquet(f"{root}/station_catalog.parquet")
     versions = replay.day_versions(raw, catalog, first, nights).checkpoint()
+    whole = replay.day_versions(raw, catalog, first, replay.NEVER - 1).checkpoint()
+    spans = ["station_id", "date", "since", "until", "precip_mm"]
+    assert replay.up_to_night(whole, nights).select(spans).exceptAll(versions.select(spans)).count() == 0
+    newest = whole.where(F.col("until") == replay.NEVER).select("station_id", "date", "precip_mm")
+    assert newest.exceptAll(silver_from_hourly(upsert_hourly_feed(raw), catalog).select(newest.columns)).count() == 0
     found = replay.newest_gold_by_night(versions, nights).toPandas()
     assert versions.where("since > 0").count() > 0
     for night in (1, 3, 5):
