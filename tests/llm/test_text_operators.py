@@ -20,6 +20,7 @@ import corpus_pipeline
 from pluvio.llm import (
     bpe, conversations, exact, fingerprint, jaccard, lines, mixing, passages, queries, tokencount, toxicity,
 )
+from pluvio.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, kept string"  # `kept` clashes with result columns
 RNG = random.Random(5)
@@ -207,6 +208,18 @@ def test_near_copies_meet_beside_a_similar_page(spark):
     assert found == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7, 8: 8}
 
 
+def test_few_links_make_few_partitions(spark):
+    rows = spark.createDataFrame([(i, i + 1) for i in range(1, 40) if i % 10], "a long, b long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = components(rows)
+        assert found.rdd.getNumPartitions() <= 2
+        assert {r.id: r.component for r in found.collect()} == {i: 1 + (i - 1) // 10 * 10 for i in range(1, 41)}
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_id_order_finds_each_successor(docs, texts):
     rows, order = fingerprint.in_id_order(docs.select("doc_id"), parts=4)
     found = rows.select("*", F.lead("doc_id").over(order).alias("next")).where("not is_next").collect()
