@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pluvio.llm.components import components
+from pluvio.llm.components import components, in_large_parts
 
 #: Samples in a fingerprint, each written as two hexadecimal digits.
 SAMPLES = 128
@@ -124,8 +124,13 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal samples on the better walk of two fingerprints, from 0 to 1."""
-    # An array of one pair, so that the digits are read once and not for every sample.
-    pair = F.array(F.struct(F.unhex(left).alias("a"), F.unhex(right).alias("b")))
+    return _likeness(F.unhex(left), F.unhex(right))
+
+
+def _likeness(left: Column, right: Column) -> Column:
+    """As likeness, for the bytes of two fingerprints."""
+    # An array of one pair, so that the bytes are read once and not for every sample.
+    pair = F.array(F.struct(left.alias("a"), right.alias("b")))
 
     def equal(p: Column) -> Column:
         def add(n: Column, i: Column) -> Column:
@@ -141,7 +146,7 @@ def likeness(left: Column, right: Column) -> Column:
 def _alike(pairs: DataFrame, prints: DataFrame, at_least: float) -> DataFrame:
     """The pairs (`a`, `b`) of fingerprint numbers that nearly agree."""
     one, other = prints.select(F.col("id").alias("a"), F.col("fingerprint").alias("print_a")), prints.toDF("b", "print_b")
-    near = likeness(F.col("print_a"), F.col("print_b"))
+    near = _likeness(F.col("print_a"), F.col("print_b"))
     return pairs.distinct().join(one, "a").join(other, "b").where(near >= at_least).select("a", "b")
 
 
@@ -151,21 +156,26 @@ def with_classes(prints: DataFrame, bands: int = 20, width: int = 7, at_least: f
     Each band is a fixed random choice of `width` samples of one walk. Documents that agree on one are
     first compared with the smallest id there, then with typical members of the band's largest
     class; those still in different classes are compared with each other, so every pair of a band is either compared or already in one
-    class. `prints` needs doc_id and fingerprint. Equal fingerprints are one class. Empty texts
+    class. `prints` needs doc_id and fingerprint, as text or as its bytes, which take half the room. Equal fingerprints are one class. Empty texts
     are classes of their own; a document without an id joins the class of an equal fingerprint.
     """
     rng = np.random.default_rng(13)
     picks = [np.sort(rng.choice(np.arange(n % WALKS, SAMPLES, WALKS), width, replace=False)) for n in range(bands)]
-    keys = [F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(2 * s + 1), 2) for s in pick]) for n, pick in enumerate(picks)]
-    written = F.col("fingerprint") != _EMPTY.tobytes().hex()
-    distinct = prints.where(written & F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("id")).select("id", "fingerprint").checkpoint()
+    keys = [F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(s + 1), 1) for s in pick]) for n, pick in enumerate(picks)]
+    is_text = isinstance(prints.schema["fingerprint"].dataType, StringType)
+    named = prints.where("doc_id IS NOT NULL").select("doc_id", (F.unhex("fingerprint") if is_text else F.col("fingerprint")).alias("fingerprint"))
+    written = named.where(F.col("fingerprint") != F.unhex(F.lit(_EMPTY.tobytes().hex())))
+    distinct = written.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).select("id", "fingerprint").checkpoint()
     rows = distinct.select("id", F.explode(F.array(*keys)).alias("band"))
     heads = rows.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
     rows = rows.join(heads, "band").checkpoint()
+    n_rows = rows.count()
+    rows = in_large_parts(rows, n_rows)
     found = _alike(rows.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")), distinct, at_least).checkpoint()
     before = math.inf
     while True:
-        grouped = rows.join(components(found), "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")).checkpoint()
+        grouped = rows.join(components(found), "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
+        grouped = in_large_parts(grouped, n_rows).checkpoint()
         sizes = grouped.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
         largest = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("members"))
         open_rows = grouped.join(largest.where("classes > 1"), "band")
@@ -185,7 +195,9 @@ def with_classes(prints: DataFrame, bands: int = 20, width: int = 7, at_least: f
     outside = outside.select("band", F.col("id").alias("one"), F.col("class").alias("class_one"))
     meets = outside.join(open_rows, "band").where((F.col("class") != F.col("class_one")) & (F.col("id") != F.col("one")))
     rest = _alike(meets.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")), distinct, at_least)
-    classes = distinct.join(components(found.unionByName(rest)), "id", "left").select("fingerprint", F.coalesce("component", "id").alias("class_id"))
+    classes = distinct.join(components(found.unionByName(rest)), "id", "left")
+    known = F.lower(F.hex("fingerprint")) if is_text else F.col("fingerprint")
+    classes = classes.select(known.alias("fingerprint"), F.coalesce("component", "id").alias("class_id"))
     return prints.join(classes, "fingerprint", "left").select(*[prints[c] for c in prints.columns], F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

@@ -220,6 +220,15 @@ def test_few_links_make_few_partitions(spark):
         spark.conf.unset(setting)
 
 
+def test_fingerprint_bytes_have_the_classes_of_their_text(docs):
+    rows = docs.select("doc_id", fingerprint.fingerprint("text").alias("fingerprint"))
+    packed = fingerprint.with_classes(rows.select("doc_id", F.unhex("fingerprint").alias("fingerprint")))
+    written = fingerprint.with_classes(rows)
+    found = {r.doc_id: r.class_id for r in packed.collect()}
+    assert found == {r.doc_id: r.class_id for r in written.collect()}
+    assert found[36] == 27 and found[3] == 3
+
+
 def test_id_order_finds_each_successor(docs, texts):
     rows, order = fingerprint.in_id_order(docs.select("doc_id"), parts=4)
     found = rows.select("*", F.lead("doc_id").over(order).alias("next")).where("not is_next").collect()
