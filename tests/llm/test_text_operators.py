@@ -236,6 +236,13 @@ def test_id_order_finds_each_successor(docs, texts):
     assert {r.doc_id: r.next for r in found} == {3 * i: 3 * ((i + 1) % n) for i in range(n)}
 
 
+def test_toxicity_trains_on_some_texts_at_a_time():
+    texts = pa.array([prose(2000) for _ in range(300)])
+    parts = toxicity._summed_features(texts)
+    assert len(parts) == -(-texts.nbytes // (1 << 20)) > 1
+    assert [d for _, doc, _ in parts for d in np.unique(doc)] == list(range(300))
+
+
 def test_toxicity_on_held_out_rows():
     # Made-up insults: "grob" with changing endings marks the toxic texts.
     made = [(prose(30) + (f" grob{RNG.choice(WORDS)} " if i % 4 == 0 else " ") + prose(30), i % 4 == 0) for i in range(900)]
