@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.cells import rain_decision, rain_status
 from pluvio.operators import forecast, prep, reports
+from pluvio.schemas import GOLD_SCHEMA
 from pluvio.sources import crops
 
 DAY = dt.date(2026, 1, 1)
@@ -63,3 +64,15 @@ def test_standardised_features(spark):
     assert own.medians == {"a": 3.0, "b": 7.0} and own.means["a"] == 3.75 and own.scales["b"] == 1.0
     scaled = [r[0] for r in train.select(F.round(own.scaled("a") * own.stds["a"], 9)).collect()]
     assert scaled == [-2.75, -0.75, -0.75, 4.25] and math.isclose(own.stds["a"], math.sqrt(26.75 / 4))
+
+
+def test_summary_counts_repeated_keys_without_grouping_by_day(spark):
+    keys = [("A", DAY), ("A", DAY), ("A", DAY + dt.timedelta(1)), ("B", DAY), ("B", None), (None, DAY)]
+    rows = [tuple({"station_id": s, "date": d, "codigo_ibge": 1}.get(c) for c in GOLD_SCHEMA.names) for s, d in keys]
+    gold = spark.createDataFrame(rows, GOLD_SCHEMA)
+    for approximate in (False, True):
+        found = {r.indicator: r.value for r in reports.dataset_summary(gold, approximate).collect()}
+        assert (found["rows"], found["stations"], found["municipalities"], found["duplicate_keys"]) == ("6", "2", "1", "3")
+    # Each group would hold sketches of several kB.
+    plan = reports.dataset_summary(gold, approximate=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[], " in plan and "keys=[station_id" not in plan
