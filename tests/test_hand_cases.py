@@ -132,3 +132,14 @@ def test_classification_report(spark):
     assert math.isclose(rep["0"].precision, 3 / 4) and math.isclose(rep["0"].recall, 3 / 4)
     assert math.isclose(rep["accuracy"].f1, 5 / 7) and rep["accuracy"].support == 7
     assert math.isclose(rep["weighted avg"].precision, (3 / 4 * 4 + 2 / 3 * 3) / 7)
+
+
+def test_values_find_their_bucket(spark):
+    values = [float(v * v % 101) for v in range(300)]
+    for buckets in (2, 3, 10, 50):
+        rows = spark.createDataFrame([(v,) for v in values], "v double")
+        bounds = rows.agg(ranking.approximate_bounds("v", buckets).alias("runs"))
+        found = rows.join(bounds).select("v", "runs", ranking.bucket_of_value("runs", "v", buckets).alias("bucket")).collect()
+        assert max(len(found[0].runs), *map(len, found[0].runs)) <= 2 + 2 * buckets**0.5
+        for r in found:
+            assert r.bucket == sum(b < r.v for run in r.runs for b in run)
