@@ -9,6 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.operators import models
 from pluvio.plans import training
 
 
@@ -54,3 +55,12 @@ def test_logistic_fit_is_the_optimum(spark, data_dir):
     grad_w = w + x.T @ (p - y)
     grad_b = float(np.sum(p - y))
     assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3
+
+
+def test_fits_leave_no_core_idle_in_the_last_round(spark):
+    assert [models.even_rounds(n, 8) for n in (1, 8, 9, 13, 30)] == [1, 8, 8, 16, 32]
+    cores = spark.sparkContext.defaultParallelism
+    train = spark.range(0, 1000, 1, cores + 1).selectExpr("array(double(id)) AS features", "id % 2 AS label")
+    rows = models._rows_to_fit(train, "features")
+    assert rows.count() == 1000 and rows.rdd.getNumPartitions() == cores * max(1, round((cores + 1) / cores))
+    rows.unpersist()
