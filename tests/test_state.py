@@ -79,6 +79,18 @@ def test_one_extreme_cell_does_not_stop_a_sum(spark):
     assert values.where("v < 1").agg(exact_sum("v")).first()[0] == 1.0
 
 
+def test_a_sum_makes_the_decimal_once_per_value(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive plans show their code only after they have run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        values = spark.range(10).selectExpr("id % 3 AS k", "id / 10 AS v")
+        values.groupBy("k").agg(exact_sum("v")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert capsys.readouterr().out.count("BigDecimal.valueOf(") == 1
+
+
 def test_latency_percentiles_are_values_that_occur(spark):
     # Made-up deliveries one to ten hours late, and one with no valid date.
     rows = [("A", "2024/03/05", "0100 UTC", f"2024-03-05 {1 + h:02d}:00:00") for h in range(1, 11)] + [("A", "", "0100", "2024-03-05 02:00:00")]
